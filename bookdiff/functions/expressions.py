@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from bookdiff import schemas as S
 
 
+# Characters removed from both ends of text values.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_text(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, r"^\s+|\s+$", "")
+    return F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE))
 
 
 def canonical_status(c: Column | str) -> Column:

@@ -318,3 +318,24 @@ def annotate_snapshot(raw: DataFrame, d=None, p=None) -> DataFrame:
     return pairs.select(
         "snapshot_date", *S.LINE_KEY, *[F.col(f"cur_{c}").alias(c) for c in cols], label.alias("notes")
     ).select(*S.SNAPSHOT_COLUMNS, "notes")
+
+
+def ship_date_slippage(raw: DataFrame) -> DataFrame:
+    """Per date, lines present on both compared dates whose requested ship date moved.
+
+    ``pushed_out`` counts moves to a later date, ``pulled_in`` moves earlier,
+    ``cleared`` and ``set`` a date removed or newly given; ``days_pushed`` is
+    the total number of days of the later moves.
+    """
+    pairs = snap.pair_lines(raw, snap.snapshot_dates(raw), ["requested_ship_date"]).where(
+        F.col("prev_date").isNotNull() & F.col("cur_present") & F.col("prev_present")
+    )
+    cur, prev = F.col("cur_requested_ship_date"), F.col("prev_requested_ship_date")
+    moved = pairs.where(differs(cur, prev))
+    return moved.groupBy("snapshot_date").agg(
+        F.count_if(cur > prev).cast("bigint").alias("pushed_out"),
+        F.count_if(cur < prev).cast("bigint").alias("pulled_in"),
+        F.count_if(cur.isNull()).cast("bigint").alias("cleared"),
+        F.count_if(prev.isNull()).cast("bigint").alias("set"),
+        F.coalesce(F.sum(F.when(cur > prev, F.datediff(cur, prev))), F.lit(0)).cast("bigint").alias("days_pushed"),
+    )

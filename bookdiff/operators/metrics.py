@@ -328,3 +328,26 @@ def change_value_quantiles(delta: DataFrame, accuracy: int = 10000) -> DataFrame
             F.col("_q")[2].cast(S.MONEY).alias("p99"),
         )
     )
+
+
+# Age buckets of an open line, in days since its order date: (label, lowest day).
+AGE_BUCKETS = [("0-30", 0), ("31-60", 31), ("61-90", 61), ("over 90", 91)]
+
+
+def open_book_aging(raw: DataFrame) -> DataFrame:
+    """Open value and lines per date by order age, over lines not Shipped or Canceled.
+
+    Age is days from the order date to the snapshot date; a line dated after
+    its snapshot falls in the first bucket.
+    """
+    rows = snap.resolved_snapshot(raw).where(~F.col("order_status").isin(S.SHIPPED, S.CANCELED))
+    age = F.datediff("snapshot_date", "order_date")
+    bucket = None
+    for label, low in reversed(AGE_BUCKETS):
+        cond = age >= F.lit(low) if low > 0 else F.lit(True)
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    # Buckets are tested from the oldest down, so the first match is the right one.
+    return rows.groupBy("snapshot_date", bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum(open_value()).cast(S.TOTAL).alias("open_total"),
+    )

@@ -352,3 +352,11 @@ def extract_key_collisions(spark, tables):
 
 def orphan_lines(spark, tables):
     return extract.orphan_lines(read_table(spark, tables, "so_header"), read_table(spark, tables, "so_line"))
+
+
+def open_book_aging(spark, tables):
+    return metrics.open_book_aging(_snap(spark, tables))
+
+
+def ship_date_slippage(spark, tables):
+    return changes.ship_date_slippage(_snap(spark, tables))
