@@ -118,14 +118,21 @@ def delta_history(raw: DataFrame, threshold=S.SIGNIFICANT_VALUE, repeat_cancella
     return classify(pairs.where(F.col("prev_date").isNotNull()), threshold, repeat_cancellations)
 
 
-def history_pairs_with_deltas(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def history_pairs_with_deltas(raw: DataFrame, columns: list[str] | None = None, keep=None) -> DataFrame:
     """All aligned pairs of the history plus their delta columns (notes null if unchanged).
 
     Used by reports that need both the line values and the classification,
     such as the daily metrics and drill-through, without a second pass.
+    ``keep`` (a predicate on ``snapshot_date``) limits the result to those
+    dates and the scan to them and their previous dates.
     """
     columns = list(dict.fromkeys(PAIR_COLUMNS + list(columns or [])))
-    pairs = snap.pair_lines(raw, snap.snapshot_dates(raw), columns)
+    if keep is None:
+        pairs = snap.pair_lines(raw, snap.snapshot_dates(raw), columns)
+    else:
+        table, needed = snap.dates_in_scope(raw, keep)
+        scoped = raw.where(F.col("snapshot_date").isin(*[F.lit(d) for d in needed]))
+        pairs = snap.pair_lines(scoped, table, columns)
     exprs = delta_values()
     notes, rest = exprs[0], exprs[1:]
     classified = F.when(F.col("prev_date").isNotNull(), notes)

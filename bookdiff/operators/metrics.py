@@ -79,13 +79,27 @@ def daily_new(delta: DataFrame) -> DataFrame:
     return _daily_class_totals(delta, [S.NEW_LINE])
 
 
-def daily_book(raw: DataFrame, date_filter=None) -> DataFrame:
+def daily_book(raw: DataFrame, keep=None) -> DataFrame:
     """Per date: open value, previous value, and every class's value and count.
 
     One pass over the aligned history pairs feeds both the open value (the
-    present rows) and the class figures (the classified rows).
+    present rows) and the class figures (the classified rows).  ``keep``, a
+    predicate on ``snapshot_date``, limits the series (and the scan) to those
+    dates; their class figures are still relative to the previous date.
     """
+    if keep is not None:
+        # Each kept date's previous date is read too, so the previous open
+        # value is available; the rows of those extra dates are dropped.
+        table, needed = snap.dates_in_scope(raw, keep)
+        extra = [F.lit(d) for d in needed]
+        pairs = changes.history_pairs_with_deltas(raw, keep=F.col("snapshot_date").isin(*extra))
+        full = _daily_from_pairs(pairs)
+        return full.where(keep)
     pairs = changes.history_pairs_with_deltas(raw)
+    return _daily_from_pairs(pairs)
+
+
+def _daily_from_pairs(pairs: DataFrame) -> DataFrame:
     per_date = pairs.groupBy("snapshot_date").agg(
         F.sum(F.when(F.col("cur_present"), open_value("cur_open_qty", "cur_unit_price")))
         .cast(S.TOTAL)
@@ -169,7 +183,7 @@ def deleted_in_month(raw: DataFrame, as_of=None) -> DataFrame:
         as_of = snap.latest_date(raw)
     elif isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
-    m = daily_book(raw).where(month_start("snapshot_date") == F.trunc(F.lit(as_of), "month"))
+    m = daily_book(raw, keep=month_start("snapshot_date") == F.trunc(F.lit(as_of), "month"))
     return m.agg(F.sum("deleted_total").cast(S.WIDE_TOTAL).alias("deleted_this_month"))
 
 

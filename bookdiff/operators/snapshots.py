@@ -84,6 +84,23 @@ def snapshot_dates(raw: DataFrame) -> DataFrame:
     )
 
 
+def dates_in_scope(raw: DataFrame, keep) -> tuple[DataFrame, list]:
+    """The date table restricted to the dates ``keep`` selects, and the dates to read.
+
+    ``keep`` is a predicate on ``snapshot_date``.  Returns the restricted
+    date table (neighbour pointers still refer to the whole history) and the
+    list of dates whose rows are needed: the kept dates and each one's
+    previous date.  The list has one entry per date, so collecting it is
+    bounded by the length of the history; filtering the scan by it prunes
+    every other date before any row is read.
+    """
+    dates = snapshot_dates(raw)
+    kept = dates.where(keep).collect()
+    table = raw.sparkSession.createDataFrame(kept, "snapshot_date date, prev_date date, next_date date")
+    needed = sorted({r["snapshot_date"] for r in kept} | {r["prev_date"] for r in kept if r["prev_date"]})
+    return table, needed
+
+
 def date_pair(spark: SparkSession, d, p) -> DataFrame:
     """The date table for comparing exactly two dates: p then d."""
     d = dt.date.fromisoformat(d) if isinstance(d, str) else d
