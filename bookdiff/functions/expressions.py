@@ -82,3 +82,33 @@ def month_start(c: Column | str) -> Column:
 def week_start(c: Column | str) -> Column:
     """Monday of the week holding the date."""
     return F.date_trunc("week", F.col(c) if isinstance(c, str) else c).cast("date")
+
+
+def measure_difference(cur: Column, prev: Column) -> Column:
+    """cur - prev as decimal(18,4)."""
+    return money(cur - prev)
+
+
+def fulfilled_value(cur_qty: Column, prev_qty: Column, prev_price: Column) -> Column:
+    """Open-quantity change valued at the previous unit price, at 4 places."""
+    return money((cur_qty - prev_qty) * prev_price)
+
+
+def status_changed(cur: Column, prev: Column) -> Column:
+    """True when the statuses differ; never null."""
+    return differs(cur, prev)
+
+
+def significance_flag(value_change: Column, status_moved: Column, threshold=S.SIGNIFICANT_VALUE) -> Column:
+    """A value change strictly above the threshold, or a status change."""
+    return (F.abs(value_change) > F.lit(threshold)) | status_moved
+
+
+def zero_if_missing(c: Column, dtype=S.MONEY) -> Column:
+    """A missing value counted as zero."""
+    return F.coalesce(c, F.lit(0).cast(dtype))
+
+
+def same_month(c: Column | str, as_of) -> Column:
+    """The date falls in the calendar month of ``as_of``."""
+    return month_start(c) == F.trunc(F.lit(as_of), "month")

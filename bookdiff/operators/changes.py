@@ -22,7 +22,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.functions.expressions import differs, money, percent_change, percent_change_double
+from bookdiff.functions.expressions import (
+    differs,
+    fulfilled_value,
+    measure_difference,
+    money,
+    percent_change,
+    percent_change_double,
+    significance_flag,
+    status_changed,
+)
 from bookdiff.operators import snapshots as snap
 
 PAIR_COLUMNS = ["open_qty", "unit_price", "ext_price", "order_status"]
@@ -40,7 +49,7 @@ def delta_values(threshold=S.SIGNIFICANT_VALUE, repeat_cancellations: bool = Tru
     cur_status, prev_status = _c("cur_order_status"), _c("prev_order_status")
     cur_present, prev_present = _c("cur_present"), _c("prev_present")
 
-    status_moved = differs(cur_status, prev_status)
+    status_moved = status_changed(cur_status, prev_status)
     steady = cur_unit.eqNullSafe(prev_unit) & cur_status.eqNullSafe(prev_status)
     is_new = ~prev_present
     is_deleted = ~cur_present | (cur_status == F.lit(S.CANCELED))
@@ -61,10 +70,10 @@ def delta_values(threshold=S.SIGNIFICANT_VALUE, repeat_cancellations: bool = Tru
         already_canceled = prev_present & (prev_status == F.lit(S.CANCELED))
         notes = F.when(~is_new & is_deleted & already_canceled, F.lit(None).cast("string")).otherwise(notes)
 
-    d_open = money(cur_open - prev_open)
-    d_unit = money(cur_unit - prev_unit)
-    d_ext = money(cur_ext - prev_ext)
-    fulfilled_value = money((cur_open - prev_open) * prev_unit)
+    d_open = measure_difference(cur_open, prev_open)
+    d_unit = measure_difference(cur_unit, prev_unit)
+    d_ext = measure_difference(cur_ext, prev_ext)
+    fulfilled = fulfilled_value(cur_open, prev_open, prev_unit)
     n = F.col("notes")
     zero = F.lit(0).cast(S.MONEY)
 
@@ -80,11 +89,11 @@ def delta_values(threshold=S.SIGNIFICANT_VALUE, repeat_cancellations: bool = Tru
         notes.alias("notes"),
         by_class(cur_open, -prev_open, d_open, d_open).cast(S.MONEY).alias("delta_open_qty"),
         by_class(cur_unit, -prev_unit, zero, d_unit).cast(S.MONEY).alias("delta_unit_price"),
-        by_class(cur_ext, -prev_ext, fulfilled_value, d_ext).cast(S.MONEY).alias("delta_ext_price"),
+        by_class(cur_ext, -prev_ext, fulfilled, d_ext).cast(S.MONEY).alias("delta_ext_price"),
         F.when(n == S.MODIFIED, percent_change(cur_ext - prev_ext, prev_ext)).alias("delta_pct"),
         by_class(F.lit(False), cur_present, F.lit(False), status_moved).alias("delta_status_change"),
         by_class(
-            F.lit(True), F.lit(True), F.lit(False), (F.abs(cur_ext - prev_ext) > F.lit(threshold)) | status_moved
+            F.lit(True), F.lit(True), F.lit(False), significance_flag(cur_ext - prev_ext, status_moved, threshold)
         ).alias("is_significant"),
     ]
 

@@ -75,7 +75,10 @@ def header_line_join(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def describe_ids(joined: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
-    """Joined lines with customer name and item description; a missing master gives null."""
+    """Joined lines with customer name and item description; a missing master gives null.
+
+    The master ids are unique, so the left joins never multiply lines.
+    """
     c = customers.select("customer_id", "customer_name")
     i = items.select("inventory_id", F.col("description").alias("item_description"))
     return joined.join(c, "customer_id", "left").join(i, "inventory_id", "left").select(
@@ -167,3 +170,54 @@ def snapshot_extract(headers: DataFrame, lines: DataFrame, as_of, today_only: bo
 
 def canonical_snapshot_status(df: DataFrame) -> DataFrame:
     return df.withColumn("order_status", canonical_status("order_status"))
+
+
+def extract_columns(joined: DataFrame, as_of=None, business_unit: str | None = None) -> DataFrame:
+    """The 24-column order extract of lines joined to headers and described by the masters.
+
+    ``joined`` is :func:`describe_ids` output plus the header's ``ship_date``
+    as ``order_ship_date``.  ``as_of`` stamps the rows (the clock when none is
+    given); ``business_unit`` replaces the header's value when given.
+    """
+    stamped = stamp_as_of(joined, as_of)
+    bu = F.lit(business_unit) if business_unit is not None else F.col("business_unit")
+    return stamped.select(
+        "snapshot_ts",
+        "order_type",
+        "order_nbr",
+        "customer_id",
+        F.col("customer_name").alias("customer_description"),
+        "line_nbr",
+        "inventory_id",
+        F.col("item_description").alias("inventory_description"),
+        "order_qty",
+        "open_qty",
+        "unit_price",
+        "ext_price",
+        "sched_ship_date",
+        "ship_date",
+        "shipped_qty",
+        "salesperson_id",
+        bu.alias("business_unit"),
+        "order_date",
+        F.col("request_date").alias("order_request_date"),
+        "order_ship_date",
+        "line_order_date",
+        "line_request_date",
+        F.col("ship_date").alias("line_ship_date"),
+        F.col("created_at").alias("line_created"),
+    )
+
+
+def order_extract(
+    headers: DataFrame, lines: DataFrame, customers: DataFrame, items: DataFrame, as_of=None, today_only=False,
+    business_unit: str | None = None,
+) -> DataFrame:
+    """Header/line join, master descriptions, optional run-date filter and the 24 columns."""
+    h = orders_dated(headers, as_of) if today_only else headers
+    joined = header_line_join(h, lines)
+    extra_line = lines.select(*ORDER_KEY, "line_nbr", "line_order_date", "line_request_date")
+    extra_head = h.select(*ORDER_KEY, F.col("ship_date").alias("order_ship_date"))
+    joined = joined.join(extra_line, [*ORDER_KEY, "line_nbr"], "left").join(extra_head, ORDER_KEY, "left")
+    described = describe_ids(joined, customers, items)
+    return extract_columns(described.select(*described.columns), as_of, business_unit)

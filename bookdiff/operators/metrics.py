@@ -365,3 +365,36 @@ def open_book_aging(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.sum(open_value()).cast(S.TOTAL).alias("open_total"),
     )
+
+
+def previous_total(totals: DataFrame, value: str = "open_order_total") -> DataFrame:
+    """Adds the preceding date's value (null on the first date)."""
+    w = Window.orderBy("snapshot_date")
+    return totals.withColumn(f"previous_{value}", F.lag(value).over(w))
+
+
+def attach_class_totals(totals: DataFrame, rollups: dict[str, DataFrame]) -> DataFrame:
+    """Left-join per-date class roll-ups onto the daily totals, zero-filled.
+
+    ``rollups`` maps a prefix (such as ``deleted``) to a frame with
+    ``snapshot_date, total, line_count`` (see :func:`daily_deleted`); the
+    result gains ``<prefix>_total`` and ``<prefix>_count``.  Each side has
+    one row per date, so the joins are over the short date series.
+    """
+    out = totals
+    for prefix, r in rollups.items():
+        out = out.join(
+            r.select("snapshot_date", F.col("total").alias(f"_{prefix}_t"), F.col("line_count").alias(f"_{prefix}_n")),
+            "snapshot_date",
+            "left",
+        )
+        out = out.withColumn(f"{prefix}_total", F.coalesce(f"_{prefix}_t", F.lit(0)).cast(S.CLASS_TOTAL)).withColumn(
+            f"{prefix}_count", F.coalesce(f"_{prefix}_n", F.lit(0)).cast("bigint")
+        ).drop(f"_{prefix}_t", f"_{prefix}_n")
+    return out
+
+
+def metrics_view(metrics: DataFrame, name: str = "order_metrics") -> DataFrame:
+    """Expose the metrics under a view name so SQL users can query them."""
+    metrics.createOrReplaceTempView(name)
+    return metrics.sparkSession.table(name)

@@ -145,3 +145,31 @@ def unmatched_references(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.where(F.col("ref_id").isNotNull()).select("kind", "ref_id", "source", "row_count")
+
+
+def conform_schema(df: DataFrame, schema, required: list[str], limits: dict[str, int] | None = None) -> DataFrame:
+    """Cast columns to ``schema`` and list, per row, the rules the values break.
+
+    Each column is cast with ``try_cast``: a value that does not fit its type
+    (text that is no number, a decimal beyond its precision) becomes null
+    with reason ``type:<column>``; a column missing from ``df`` is null.
+    ``required`` columns that end up null add ``null:<column>``; ``limits``
+    add ``length:<column>``.  Output: the schema's columns plus ``reasons``.
+    """
+    limits = dict(limits or {})
+    have = set(df.columns)
+    source = df.select(*[F.col(f.name) if f.name in have else F.lit(None).alias(f.name) for f in schema.fields])
+    checks = []
+    for f in schema.fields:
+        src = F.col(f.name)
+        cast = src.try_cast(f.dataType)
+        if f.name in have:
+            checks.append(F.when(src.isNotNull() & cast.isNull(), F.lit(f"type:{f.name}")))
+        if f.name in required:
+            checks.append(F.when(cast.isNull(), F.lit(f"null:{f.name}")))
+        if f.name in limits:
+            checks.append(F.when(F.length(cast.cast("string")) > limits[f.name], F.lit(f"length:{f.name}")))
+    return source.select(
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
+        F.array_compact(F.array(*checks)).alias("reasons"),
+    )

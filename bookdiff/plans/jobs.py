@@ -344,3 +344,42 @@ def daily_cycle(lake: Lake, feed: DataFrame, d) -> DataFrame:
     update_metrics(lake, [d] + later[:1])
     publish_metrics(lake)
     return out
+
+
+# --- stored-table scans and appends -----------------------------------------
+
+
+def snapshot_scan(lake: Lake, d=None) -> DataFrame:
+    """Stored snapshot rows, all dates or one (partition-pruned)."""
+    return lake.read("snapshots") if d is None else lake.read_dates("snapshots", [_date(d)])
+
+
+def delta_scan(lake: Lake, d=None) -> DataFrame:
+    """Stored delta rows, all dates or one (partition-pruned)."""
+    return lake.read("deltas") if d is None else lake.read_dates("deltas", [_date(d)])
+
+
+class KeyAlreadyStored(ValueError):
+    """Raised when an append would store a delta key a second time."""
+
+
+def delta_append(lake: Lake, delta: DataFrame, d) -> DataFrame:
+    """Append one date's delta rows, refusing keys already stored for that date.
+
+    The check is a semi join against the date's partition only.  Use
+    :func:`rebuild_delta` to replace a date instead.
+    """
+    d = _date(d)
+    rows = delta.where(F.col("snapshot_date") == F.lit(d))
+    stored = lake.read_dates("deltas", [d]).select(*S.SNAPSHOT_KEY)
+    if not rows.join(stored, S.SNAPSHOT_KEY, "left_semi").isEmpty():
+        raise KeyAlreadyStored(f"delta keys of {d.isoformat()} are already stored")
+    lake.append_date("deltas", rows, d)
+    return lake.read_dates("deltas", [d])
+
+
+def snapshot_csv_ingest(spark: SparkSession, path: str, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Accepted snapshot rows of delivered CSV export files (parsed, validated, de-duplicated)."""
+    from bookdiff.sources.exports import read_export_csv
+
+    return ingest.snapshot_file_ingest(read_export_csv(spark, path, mapping))
