@@ -123,28 +123,31 @@ def unmatched_references(
 ) -> DataFrame:
     """Customer and item ids used by snapshots or live orders but missing from the masters.
 
-    Each source is first reduced to one row per id (partial aggregation), so
-    the anti joins against the masters only see distinct ids.
+    The resolved snapshot is computed once and yields both its customer and
+    its item id per row; every source is reduced to one row per
+    (kind, id, source) by partial aggregation before a single anti join
+    against both masters.
     """
     resolved = snap.resolved_snapshot(raw)
 
-    def used(df, col, kind, source):
-        return df.groupBy(F.col(col).alias("ref_id")).agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
-            F.lit(kind).alias("kind"), "ref_id", F.lit(source).alias("source"), "row_count"
-        )
-
-    cust_ids = customers.select(F.col("customer_id").alias("ref_id"))
-    item_ids = items.select(F.col("inventory_id").alias("ref_id"))
-    parts = [
-        used(resolved, "customer_id", "customer", "order_snapshot").join(cust_ids, "ref_id", "left_anti"),
-        used(headers, "customer_id", "customer", "so_header").join(cust_ids, "ref_id", "left_anti"),
-        used(resolved, "inventory_id", "item", "order_snapshot").join(item_ids, "ref_id", "left_anti"),
-        used(lines, "inventory_id", "item", "so_line").join(item_ids, "ref_id", "left_anti"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("ref_id").isNotNull()).select("kind", "ref_id", "source", "row_count")
+    def ref(kind, col):
+        return F.struct(F.lit(kind).alias("kind"), F.col(col).alias("ref_id"))
+
+    used = (
+        resolved.select(F.inline(F.array(ref("customer", "customer_id"), ref("item", "inventory_id"))), F.lit("order_snapshot").alias("source"))
+        .unionByName(headers.select(F.inline(F.array(ref("customer", "customer_id"))), F.lit("so_header").alias("source")))
+        .unionByName(lines.select(F.inline(F.array(ref("item", "inventory_id"))), F.lit("so_line").alias("source")))
+        .groupBy("kind", "ref_id", "source")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+    )
+    known = customers.select(F.lit("customer").alias("kind"), F.col("customer_id").alias("ref_id")).unionByName(
+        items.select(F.lit("item").alias("kind"), F.col("inventory_id").alias("ref_id"))
+    )
+    return (
+        used.join(known, ["kind", "ref_id"], "left_anti")
+        .where(F.col("ref_id").isNotNull())
+        .select("kind", "ref_id", "source", "row_count")
+    )
 
 
 def conform_schema(df: DataFrame, schema, required: list[str], limits: dict[str, int] | None = None) -> DataFrame:
