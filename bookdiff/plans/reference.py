@@ -14,6 +14,15 @@ from pathlib import Path
 HERE = Path(__file__).parent
 SHARED = "snapshot_ctes"
 
+# Jobs whose stored (and returned) rows are exactly another query's result
+# with the same defaults: job name -> the query whose SQL states them.
+STORED_AS = {
+    "delta_run": "line_deltas",
+    "delta_rebuild": "line_deltas",
+    "delta_backfill": "delta_history",
+    "delta_csv_export": "delta_history",
+}
+
 
 def reference_sql(name: str) -> str:
     text = (HERE / f"{name}.sql").read_text()
@@ -23,4 +32,6 @@ def reference_sql(name: str) -> str:
 
 
 def reference_queries() -> dict[str, str]:
-    return {p.stem: reference_sql(p.stem) for p in sorted(HERE.glob("*.sql")) if p.stem != SHARED}
+    out = {p.stem: reference_sql(p.stem) for p in sorted(HERE.glob("*.sql")) if p.stem != SHARED}
+    out.update({job: reference_sql(query) for job, query in STORED_AS.items()})
+    return out

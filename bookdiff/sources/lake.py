@@ -93,7 +93,9 @@ class Lake:
         schema = self.SCHEMAS[table]
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
+        df = self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(self.path(table))
+        # A partitioned read puts the partition column last; keep the table's order.
+        return df.select(*schema.fieldNames())
 
     def read_dates(self, table: str, dates) -> DataFrame:
         """Rows of the given dates; the filter prunes partitions before any file is opened."""
