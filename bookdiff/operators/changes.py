@@ -163,7 +163,7 @@ def flagged(delta: DataFrame) -> DataFrame:
 # Views of two aligned dates
 
 
-def _pair_value_columns(prefix_first: str = "prev") -> list[Column]:
+def _pair_value_columns() -> list[Column]:
     cols = []
     for side in ("prev", "cur"):
         cols += [

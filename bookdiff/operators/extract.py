@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.functions.expressions import canonical_status, strip_text
+from bookdiff.functions.expressions import strip_text
 from bookdiff.operators.quality import rule_violations
 
 ORDER_KEY = ["order_type", "order_nbr"]
@@ -168,10 +168,6 @@ def snapshot_extract(headers: DataFrame, lines: DataFrame, as_of, today_only: bo
     return c.where(F.size("reasons") == 0).select(*S.SNAPSHOT_COLUMNS)
 
 
-def canonical_snapshot_status(df: DataFrame) -> DataFrame:
-    return df.withColumn("order_status", canonical_status("order_status"))
-
-
 def extract_columns(joined: DataFrame, as_of=None, business_unit: str | None = None) -> DataFrame:
     """The 24-column order extract of lines joined to headers and described by the masters.
 

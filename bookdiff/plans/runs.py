@@ -36,7 +36,7 @@ def _raw(spark, tables):
     return read_table(spark, tables, "order_snapshot")
 
 
-def _seeded(spark, tables, lake_root=None, with_history: bool = False) -> Lake:
+def seeded_lake(spark, tables, lake_root=None, with_history: bool = False) -> Lake:
     """A new lake holding the resolved snapshot history of the tables.
 
     ``with_history`` also stores the delta history and the daily metrics,
@@ -66,13 +66,13 @@ def delta_rebuild(spark, tables, d=None, p=None, lake_root=None) -> DataFrame:
 
 
 def delta_backfill(spark, tables, lake_root=None) -> DataFrame:
-    lake = _seeded(spark, tables, lake_root)
+    lake = seeded_lake(spark, tables, lake_root)
     return jobs.backfill_deltas(lake).select(*S.DELTA_COLUMNS)
 
 
 def run_log_report(spark, tables, lake_root=None) -> DataFrame:
     """Latest state of every run of a full backfill, flagging failed runs."""
-    lake = _seeded(spark, tables, lake_root)
+    lake = seeded_lake(spark, tables, lake_root)
     jobs.backfill_deltas(lake)
     return jobs.run_log(lake).withColumn("failed", F.col("run_status") == "Failed")
 
@@ -95,7 +95,7 @@ def snapshot_archive(spark, tables, cutoff=None, lake_root=None) -> DataFrame:
     raw = _raw(spark, tables)
     if cutoff is None:
         cutoff = snap.latest_date(raw).replace(day=1)
-    lake = _seeded(spark, tables, lake_root)
+    lake = seeded_lake(spark, tables, lake_root)
     archived = jobs.archive_snapshots(lake, cutoff)
     return archived.select(*S.SNAPSHOT_COLUMNS, "load_id", "loaded_at")
 
@@ -144,5 +144,5 @@ def daily_order_cycle(spark, tables, d=None, lake_root=None) -> DataFrame:
     ``d`` defaults to the first delivered date after the stored history.
     """
     d = jobs._date(d) if d is not None else _first_feed_date_after_history(spark, tables)
-    lake = _seeded(spark, tables, lake_root, with_history=True)
+    lake = seeded_lake(spark, tables, lake_root, with_history=True)
     return jobs.daily_cycle(lake, read_table(spark, tables, "snapshot_feed"), d)
