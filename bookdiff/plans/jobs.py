@@ -12,12 +12,13 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
 from bookdiff.operators import changes, extract, ingest, metrics
 from bookdiff.operators import snapshots as snap
+from bookdiff.sources.exports import read_export_csv
 from bookdiff.sources.lake import STORED_SNAPSHOT, Lake
 
 MAX_ERROR_LENGTH = 4000
@@ -132,8 +133,6 @@ def overlay_snapshots(lake: Lake, accepted: DataFrame) -> list[dt.date]:
         F.col("loaded_at").desc_nulls_last(),
         F.col("load_id").desc_nulls_last(),
     ]
-    from pyspark.sql import Window
-
     w = Window.partitionBy(*S.SNAPSHOT_KEY).orderBy(*w_order)
     merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
     # The merged rows are read from the partitions about to be replaced, so
@@ -380,6 +379,4 @@ def delta_append(lake: Lake, delta: DataFrame, d) -> DataFrame:
 
 def snapshot_csv_ingest(spark: SparkSession, path: str, mapping: dict[str, str] | None = None) -> DataFrame:
     """Accepted snapshot rows of delivered CSV export files (parsed, validated, de-duplicated)."""
-    from bookdiff.sources.exports import read_export_csv
-
     return ingest.snapshot_file_ingest(read_export_csv(spark, path, mapping))
