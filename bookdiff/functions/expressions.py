@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
 
+PCT_TYPE = S.PCT
+
 
 # Characters removed from both ends of text values.
 WHITE_SPACE = " \t\n\r\f\u000b"
@@ -55,13 +57,28 @@ def total_difference(a: Column, b: Column) -> Column:
 
 
 def percent_change(change: Column, base: Column) -> Column:
-    """change / base * 100 as decimal(6,2), half away from zero.
-
-    Null when the base is zero or null, and null when the rounded value does
-    not fit in decimal(6,2) (beyond +/-9999.99) instead of failing the job.
+    """change / base * 100 as decimal(6,2), rounded half away from zero, exactly.
+
+    Both inputs have 4 decimal places, so with n = change * 10^4 and
+    m = base * 10^4 (whole numbers) the rounded value is
+    sign(n) * sign(m) * floor((20000|n| + |m|) / (2|m|)) / 100.  The floor is
+    taken from a decimal quotient and then corrected with exact
+    multiplications, so no rounding of the quotient can move the result.
+    Null when the base is zero or null, and null beyond +/-9999.99 instead
+    of failing the job.
     """
-    ratio = F.try_divide(change.cast("decimal(22,4)") * F.lit(100), base)
-    return ratio.try_cast(S.PCT)
+    whole = "decimal(38,0)"
+    n = (change * F.lit(10000)).cast(whole)
+    m = (base * F.lit(10000)).cast(whole)
+    num = F.abs(n) * F.lit(20000) + F.abs(m)
+    den = F.abs(m) * F.lit(2)
+    q0 = F.floor(F.try_divide(num, den))
+    below = F.try_multiply(q0, den) > num
+    above = F.try_multiply(q0 + 1, den) <= num
+    q = F.when(below, q0 - 1).when(above, q0 + 1).otherwise(q0)
+    signed = F.when((n < 0) != (m < 0), -q).otherwise(q)
+    small = F.when((m != 0) & (q0 <= F.lit(10**7)), signed)
+    return F.when(F.abs(small) <= F.lit(999999), (small.cast("decimal(8,0)") / F.lit(100)).cast(PCT_TYPE))
 
 
 def percent_change_double(change: Column, base: Column) -> Column:
