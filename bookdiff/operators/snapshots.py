@@ -181,7 +181,7 @@ def pair_lines(raw: DataFrame, dates: DataFrame, columns: list[str] | None = Non
 
 
 def latest_date(raw: DataFrame):
-    """Latest snapshot date present (a single scalar read by the driver)."""
+    """Latest snapshot date present (a single scalar read back to Spark's driver)."""
     return raw.agg(F.max("snapshot_date")).first()[0]
 
 
