@@ -102,12 +102,8 @@ def classify(pairs: DataFrame, threshold=S.SIGNIFICANT_VALUE, repeat_cancellatio
     """Delta rows (``schemas.DELTA``) from a pair frame; unchanged lines drop out."""
     exprs = delta_values(threshold, repeat_cancellations)
     notes, rest = exprs[0], exprs[1:]
-    return (
-        pairs.select("*", notes)
-        .where(F.col("notes").isNotNull())
-        .select("snapshot_date", *S.LINE_KEY, *rest, "notes")
-        .select(*S.DELTA_COLUMNS)
-    )
+    # rest holds the value columns in table order, so notes goes last.
+    return pairs.select("*", notes).where(F.col("notes").isNotNull()).select("snapshot_date", *S.LINE_KEY, *rest, "notes")
 
 
 def line_deltas(raw: DataFrame, d=None, p=None, threshold=S.SIGNIFICANT_VALUE, repeat_cancellations=True):

@@ -53,10 +53,9 @@ def keep_latest_load(raw: DataFrame) -> DataFrame:
     """
     w = _latest_load_window()
     first = F.lag("snapshot_date").over(w)
-    return (
-        raw.withColumn("_first_of_date", first.isNull() | (first != F.col("snapshot_date")))
-        .where("_first_of_date")
-        .drop("_first_of_date")
+    # Callers select their own columns next, which drops the flag.
+    return raw.select("*", (first.isNull() | (first != F.col("snapshot_date"))).alias("_first_of_date")).where(
+        "_first_of_date"
     )
 
 
@@ -65,7 +64,8 @@ def resolved_snapshot(raw: DataFrame, d=None) -> DataFrame:
     if d is not None:
         raw = raw.where(F.col("snapshot_date") == _as_date(d))
     cols = S.SNAPSHOT_COLUMNS + ["load_id", "loaded_at"]
-    return keep_latest_load(with_canonical_status(raw.select(*cols))).select(*cols)
+    rows = raw.select(*[canonical_status(c).alias(c) if c == "order_status" else F.col(c) for c in cols])
+    return keep_latest_load(rows).select(*cols)
 
 
 def snapshot_dates(raw: DataFrame) -> DataFrame:
@@ -101,13 +101,28 @@ def dates_in_scope(raw: DataFrame, keep) -> tuple[DataFrame, list]:
     return table, needed
 
 
+def date_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A date table (snapshot_date, prev_date, next_date) from a few literal rows.
+
+    Built from literals, so it is planned inside the JVM without shipping
+    Python objects.
+    """
+    structs = [
+        F.struct(
+            F.lit(r[0]).cast("date").alias("snapshot_date"),
+            F.lit(r[1]).cast("date").alias("prev_date"),
+            F.lit(r[2]).cast("date").alias("next_date"),
+        )
+        for r in rows
+    ]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def date_pair(spark: SparkSession, d, p) -> DataFrame:
     """The date table for comparing exactly two dates: p then d."""
     d = dt.date.fromisoformat(d) if isinstance(d, str) else d
     p = dt.date.fromisoformat(p) if isinstance(p, str) else p
-    return spark.createDataFrame(
-        [(p, None, d), (d, p, None)], "snapshot_date date, prev_date date, next_date date"
-    )
+    return date_table(spark, [(p, None, d), (d, p, None)])
 
 
 def pair_lines(raw: DataFrame, dates: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -118,7 +133,7 @@ def pair_lines(raw: DataFrame, dates: DataFrame, columns: list[str] | None = Non
     Output has one row per (date, line) where the line is present on the date
     or was present on the date's predecessor:
 
-    ``snapshot_date, prev_date, order_nbr, line_nbr, cur_present,
+    ``order_nbr, line_nbr, snapshot_date, prev_date, cur_present,
     prev_present`` and ``cur_<c>`` / ``prev_<c>`` for each carried column.
 
     A date without a predecessor (the first one) only has rows for present
@@ -126,7 +141,7 @@ def pair_lines(raw: DataFrame, dates: DataFrame, columns: list[str] | None = Non
     """
     columns = list(columns or TRACKED)
     needed = list(dict.fromkeys(S.LINE_KEY + ["snapshot_date", "loaded_at", "load_id"] + columns))
-    rows = with_canonical_status(raw.select(*needed)) if "order_status" in columns else raw.select(*needed)
+    rows = raw.select(*[canonical_status(c).alias(c) if c == "order_status" else F.col(c) for c in needed])
     # Restrict to the dates being compared and attach their neighbours; the
     # date table is tiny, so this is a broadcast join with no shuffle.
     rows = rows.join(F.broadcast(dates), "snapshot_date", "inner")
@@ -168,16 +183,7 @@ def pair_lines(raw: DataFrame, dates: DataFrame, columns: list[str] | None = Non
             *[F.col(f"_v_{c}").alias(f"prev_{c}") for c in columns],
         ),
     )
-    out = rows.select(*S.LINE_KEY, F.explode(F.array_compact(F.array(present, gone))).alias("_pair"))
-    return out.select(
-        F.col("_pair.snapshot_date").alias("snapshot_date"),
-        F.col("_pair.prev_date").alias("prev_date"),
-        *S.LINE_KEY,
-        "_pair.cur_present",
-        "_pair.prev_present",
-        *[F.col(f"_pair.cur_{c}").alias(f"cur_{c}") for c in columns],
-        *[F.col(f"_pair.prev_{c}").alias(f"prev_{c}") for c in columns],
-    )
+    return rows.select(*S.LINE_KEY, F.inline(F.array_compact(F.array(present, gone))))
 
 
 def latest_date(raw: DataFrame):
@@ -210,7 +216,7 @@ def pair_two_dates(raw: DataFrame, d, p, columns: list[str] | None = None) -> Da
     """
     spark = raw.sparkSession
     if p is None:
-        dates = spark.createDataFrame([(d, None, None)], "snapshot_date date, prev_date date, next_date date")
+        dates = date_table(spark, [(d, None, None)])
         raw = raw.where(F.col("snapshot_date") == F.lit(d))
     else:
         dates = date_pair(spark, d, p)

@@ -38,9 +38,10 @@ def _now() -> dt.datetime:
 
 
 def _log_event(lake: Lake, run_id, start, end, d, p, rows, status, error, seq, replace: bool) -> None:
-    spark = lake.spark
-    row = [(run_id, start, end, _date(d), _date(p), rows, status, error, seq)]
-    df = spark.createDataFrame(row, S.RUN_LOG)
+    values = [run_id, start, end, _date(d), _date(p), rows, status, error, seq]
+    df = lake.spark.range(1).select(
+        *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, S.RUN_LOG.fields)]
+    )
     if replace:
         lake.replace_date("run_log", df, d)
     else:
