@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from bookdiff.llm.common import cut
 
@@ -98,7 +99,7 @@ def url_key(url: str | None) -> str:
     return f"{','.join(reversed(host.split('.')))}{port}){parts.path or '/'}{query}"
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _url_keys(urls: pa.Array) -> pa.Array:
     return pa.array([url_key(url.as_py()) for url in urls], pa.string())
 

@@ -27,6 +27,8 @@ WORD_START = "▁"
 WORD = re.compile(r"[^\W\d_]+")
 # Longest piece, in letters, that a model uses.
 LONGEST = 8
+# The part of every piece's probability that all languages have in common.
+SHARED = 0.01
 # Letters in no piece: probability per letter, the same in every language.
 STRANGE = 1e-7
 # Texts are scored in runs of about this many letters, which bounds the memory.
@@ -84,9 +86,11 @@ def train(
         .toPandas()
     )
     table = counts.pivot(index="piece", columns="lang", values="n").fillna(0.0)
-    # A piece that a language lacks counts as half seen.
-    smooth = table.to_numpy(np.float64) + 0.5
-    return PieceModel(tuple(table.columns), tuple(table.index), smooth / smooth.sum(0))
+    shares = table.to_numpy(np.float64) / table.to_numpy().sum(0)
+    # A piece that a language lacks has a small part of its mean share over all languages.
+    return PieceModel(
+        tuple(table.columns), tuple(table.index), (1 - SHARED) * shares + SHARED * shares.mean(1, keepdims=True)
+    )
 
 
 def _count_pieces(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
