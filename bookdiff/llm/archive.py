@@ -72,19 +72,26 @@ def look_up(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame:
     """
     # One row per index file, as many as the sort had partitions.
     files = sorted(tuple(row) for row in spark.read.parquet(f"{folder}/files").collect())
-    wanted = urls.select("url").distinct().withColumn("key", _url_keys("url")).repartitionByRange("key").sortWithinPartitions("key")
+    wanted = urls.select("url").distinct().withColumn("key", _url_keys("url"))
+    wanted = wanted.repartitionByRange(_tasks(spark), "key").sortWithinPartitions("key")
     return wanted.mapInArrow(lambda batches: _look_up(batches, folder, files), CAPTURE).drop("key")
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """The records at the given places; ``payload`` is null for revisits.
 
-    Places are sorted first, so that each archive is read from front to back.
+    One task reads each archive, from front to back.
     """
-    places = captures.select("file", "start", "size").repartitionByRange("file", "start").sortWithinPartitions("file", "start")
+    places = captures.select("file", "start", "size").repartition(_tasks(captures.sparkSession), "file")
+    places = places.sortWithinPartitions("file", "start")
     return places.mapInArrow(lambda batches: _read_records(batches, folder), RECORD)
 
 
+def _tasks(spark: SparkSession) -> int:
+    """A fixed number, since rows that name places are too small to tell how much there is to read."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def url_key(url: str | None) -> str:
     """``https://www.example.com:80/a?b#c`` becomes ``com,example,www:80)/a?b``; text that is no URL stays as it is."""
     try:
