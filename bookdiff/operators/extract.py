@@ -168,52 +168,28 @@ def snapshot_extract(headers: DataFrame, lines: DataFrame, as_of, today_only: bo
     return c.where(F.size("reasons") == 0).select(*S.SNAPSHOT_COLUMNS)
 
 
-def extract_columns(joined: DataFrame, as_of=None, business_unit: str | None = None) -> DataFrame:
-    """The 24-column order extract of lines joined to headers and described by the masters.
-
-    ``joined`` is :func:`describe_ids` output plus the header's ``ship_date``
-    as ``order_ship_date``.  ``as_of`` stamps the rows (the clock when none is
-    given); ``business_unit`` replaces the header's value when given.
-    """
-    stamped = stamp_as_of(joined, as_of)
-    bu = F.lit(business_unit) if business_unit is not None else F.col("business_unit")
-    return stamped.select(
-        "snapshot_ts",
-        "order_type",
-        "order_nbr",
-        "customer_id",
-        F.col("customer_name").alias("customer_description"),
-        "line_nbr",
-        "inventory_id",
-        F.col("item_description").alias("inventory_description"),
-        "order_qty",
-        "open_qty",
-        "unit_price",
-        "ext_price",
-        "sched_ship_date",
-        "ship_date",
-        "shipped_qty",
-        "salesperson_id",
-        bu.alias("business_unit"),
-        "order_date",
-        F.col("request_date").alias("order_request_date"),
-        "order_ship_date",
-        "line_order_date",
-        "line_request_date",
-        F.col("ship_date").alias("line_ship_date"),
-        F.col("created_at").alias("line_created"),
-    )
-
-
 def order_extract(
-    headers: DataFrame, lines: DataFrame, customers: DataFrame, items: DataFrame, as_of=None, today_only=False,
+    headers: DataFrame, lines: DataFrame, customers: DataFrame, items: DataFrame, as_of, today_only=False,
     business_unit: str | None = None,
 ) -> DataFrame:
-    """Header/line join, master descriptions, optional run-date filter and the 24 columns."""
-    h = orders_dated(headers, as_of) if today_only else headers
-    joined = header_line_join(h, lines)
-    extra_line = lines.select(*ORDER_KEY, "line_nbr", "line_order_date", "line_request_date")
-    extra_head = h.select(*ORDER_KEY, F.col("ship_date").alias("order_ship_date"))
-    joined = joined.join(extra_line, [*ORDER_KEY, "line_nbr"], "left").join(extra_head, ORDER_KEY, "left")
-    described = describe_ids(joined, customers, items)
-    return extract_columns(described.select(*described.columns), as_of, business_unit)
+    """The order system's daily extract: every live line with its header, in 24 columns.
+
+    ``as_of`` is the time of the extract, ``today_only`` keeps the orders dated on
+    its day, and ``business_unit`` is one text for all rows.  Values are as stored; a
+    customer or item without a master row has a null name.
+    """
+    stamp = F.lit(as_of).cast("timestamp_ntz")
+    h = headers.where(F.col("order_date") == stamp.cast("date")) if today_only else headers
+    h = h.select(
+        *ORDER_KEY, "customer_id", "order_date", F.col("request_date").alias("order_request_date"),
+        F.col("ship_date").alias("order_ship_date"),
+    )
+    own = lines.drop("warehouse_id").withColumnRenamed("salesperson_id", "sales_rep")
+    described = describe_ids(own.join(h, ORDER_KEY), customers, items)
+    return described.select(
+        stamp.alias("snapshot_date"), *ORDER_KEY, "customer_id", "customer_name", "line_nbr", "inventory_id",
+        "item_description", "order_qty", "open_qty", "unit_price", "ext_price", "sched_ship_date", "ship_date",
+        "shipped_qty", "sales_rep", F.lit(business_unit).cast("string").alias("business_unit"), "order_date",
+        "order_request_date", "order_ship_date", "line_order_date", "line_request_date",
+        F.col("ship_date").alias("line_ship_date"), F.col("created_at").alias("line_created"),
+    )

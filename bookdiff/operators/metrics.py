@@ -280,15 +280,27 @@ def snapshot_anomalies(raw: DataFrame, max_pct: float = 20.0) -> DataFrame:
 
 def customer_daily_movement(raw: DataFrame) -> DataFrame:
     """Per date and customer: open value and value added, deleted, modified, fulfilled."""
-    pairs = changes.history_pairs_with_deltas(raw, ["customer_id"])
-    customer = F.coalesce(F.col("cur_customer_id"), F.col("prev_customer_id"))
+    return _daily_movement(raw, "customer_id")
+
+
+def salesperson_daily_movement(raw: DataFrame) -> DataFrame:
+    """The same per date and salesperson; lines without one are a group of their own."""
+    return _daily_movement(raw, "salesperson_id")
+
+
+def _daily_movement(raw: DataFrame, column: str) -> DataFrame:
+    """A line belongs to the value on the date itself, or the one before if it has no row on it."""
+    pairs = changes.history_pairs_with_deltas(raw, [column])
+    owner = F.when(F.col("cur_present"), F.col(f"cur_{column}")).otherwise(F.col(f"prev_{column}"))
 
     def wide_sum(classes):
         return F.coalesce(F.sum(F.when(F.col("notes").isin(*classes), F.col("delta_ext_price"))), F.lit(0)).cast(
             S.WIDE_TOTAL
         )
 
-    return pairs.groupBy("snapshot_date", customer.alias("customer_id")).agg(
+    # A line already gone has a pair too, but only its deletion counts.
+    counted = pairs.where(F.col("cur_present") | F.col("notes").isNotNull())
+    return counted.groupBy("snapshot_date", owner.alias(column)).agg(
         F.coalesce(F.sum(F.when(F.col("cur_present"), open_value("cur_open_qty", "cur_unit_price"))), F.lit(0))
         .cast(S.TOTAL)
         .alias("open_total"),
@@ -300,6 +312,72 @@ def customer_daily_movement(raw: DataFrame) -> DataFrame:
     )
 
 
+def item_demand_changes(raw: DataFrame) -> DataFrame:
+    """Per date and item: the change in open quantity since the date before, by class of change.
+
+    Canceled lines have no demand, so a cancellation counts once.  A line that moves
+    to another item takes its demand from one to the other, as a modification.
+    """
+    pairs = changes.history_pairs_with_deltas(raw, ["inventory_id"]).where(F.col("prev_date").isNotNull())
+
+    def demand(side: str, sign: int) -> Column:
+        wanted = F.col(f"{side}_present") & (F.col(f"{side}_order_status") != S.CANCELED)
+        qty = F.when(wanted, F.col(f"{side}_open_qty")).otherwise(F.lit(0)).cast(S.WIDE_TOTAL)
+        return F.struct(F.col(f"{side}_inventory_id").alias("inventory_id"), (qty * sign).cast(S.WIDE_TOTAL).alias("qty"))
+
+    moved = pairs.select("snapshot_date", *S.LINE_KEY, "notes", F.inline(F.array(demand("cur", 1), demand("prev", -1))))
+    # What one line adds to one item; both sides lie beside each other, so this needs no second shuffle by line.
+    own = (
+        moved.where("inventory_id is not null")
+        .groupBy(*S.LINE_KEY, "snapshot_date", "inventory_id", "notes")
+        .agg(F.sum("qty").alias("qty"))
+        .where("qty != 0")
+    )
+    fulfilled = F.col("notes").isin(S.FULFILLED_COMPLETE, S.FULFILLED_PARTIAL)
+    column = (
+        F.when(F.col("notes") == S.NEW_LINE, "new").when(F.col("notes") == S.DELETED_LINE, "deleted")
+        .when(fulfilled, "fulfilled").otherwise("modified")
+    )
+
+    def total(name: str) -> Column:
+        part = F.when(column == name, F.col("qty")) if name != "net" else F.col("qty")
+        return F.coalesce(F.sum(part), F.lit(0)).cast(S.WIDE_TOTAL).alias(f"{name}_qty")
+
+    return own.groupBy("snapshot_date", "inventory_id").agg(*map(total, ("new", "deleted", "modified", "fulfilled", "net")))
+
+
+def control_total_streaks(reconciled: DataFrame) -> DataFrame:
+    """Runs of consecutive report dates out of tolerance, per business unit and customer.
+
+    ``reconciled`` is the result of :func:`reconcile_control_totals`.  Dates without any
+    report, such as weekends, do not end a run.
+    """
+    key = ["business_unit", "customer_id"]
+    # One row per date of the history.
+    dates = reconciled.select("report_date").distinct()
+    every = Window.orderBy("report_date")
+    numbered = dates.select(
+        "report_date",
+        F.row_number().over(every).alias("number"),
+        (F.max("report_date").over(Window.partitionBy()) == F.col("report_date")).alias("latest"),
+    )
+    out = reconciled.where("out_of_tolerance").join(F.broadcast(numbered), "report_date")
+    run = F.col("number") - F.row_number().over(Window.partitionBy(*key).orderBy("report_date"))
+    return (
+        out.withColumn("run", run)
+        .groupBy(*key, "run")
+        .agg(
+            F.min("report_date").alias("first_date"),
+            F.max("report_date").alias("last_date"),
+            F.count(F.lit(1)).alias("dates"),
+            F.count_if(F.col("difference").isNull()).alias("missing_dates"),
+            F.max(F.abs("difference")).cast(S.TOTAL).alias("largest_difference"),
+            F.bool_or("latest").alias("ongoing"),
+        )
+        .drop("run")
+    )
+
+
 def reconcile_control_totals(raw: DataFrame, control: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Computed open totals per date, unit and customer against reported totals."""
     key = ["business_unit", "customer_id"]

@@ -183,7 +183,8 @@ def pair_lines(raw: DataFrame, dates: DataFrame, columns: list[str] | None = Non
             *[F.col(f"_v_{c}").alias(f"prev_{c}") for c in columns],
         ),
     )
-    return rows.select(*S.LINE_KEY, F.inline(F.array_compact(F.array(present, gone))))
+    both = F.when(F.col("_gone_next"), F.array(present, gone)).otherwise(F.array(present))
+    return rows.select(*S.LINE_KEY, F.inline(both))
 
 
 def latest_date(raw: DataFrame):

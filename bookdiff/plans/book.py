@@ -360,3 +360,16 @@ def open_book_aging(spark, tables):
 
 def ship_date_slippage(spark, tables):
     return changes.ship_date_slippage(_snap(spark, tables))
+
+
+def salesperson_daily_movement(spark, tables):
+    return metrics.salesperson_daily_movement(_snap(spark, tables))
+
+
+def item_demand_changes(spark, tables):
+    return metrics.item_demand_changes(_snap(spark, tables))
+
+
+def control_total_streaks(spark, tables, tolerance=0.01):
+    control = read_table(spark, tables, "control_totals")
+    return metrics.control_total_streaks(metrics.reconcile_control_totals(_snap(spark, tables), control, tolerance))

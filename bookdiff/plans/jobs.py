@@ -2,9 +2,10 @@
 
 Every job is idempotent at the granularity of a snapshot date: it replaces
 whole date partitions, so rerunning it after a failure, a lost executor or a
-stop yields the same tables.  The run log is written last-wins per date:
-``Running`` before any write, then ``Success`` (or ``Failed`` with the
-error) once the date's deltas and labels are stored.
+stop yields the same tables.  The run log keeps every run: ``Running``
+before any write, then ``Success`` (or ``Failed`` with the error) once the
+date's deltas and labels are stored.  Only a rebuild replaces the records of
+its date.
 """
 
 from __future__ import annotations
@@ -74,8 +75,19 @@ def stored_snapshot_rows(rows: DataFrame) -> DataFrame:
 
 
 def store_snapshots(lake: Lake, raw: DataFrame) -> None:
-    """Resolve raw loads and store them, replacing each date present."""
-    lake.replace_dates("snapshots", stored_snapshot_rows(snap.resolved_snapshot(raw)))
+    """Resolve raw loads and store them, replacing each date present.
+
+    Rows of export files that landed for those dates stay on top of them.
+    """
+    rows = stored_snapshot_rows(snap.resolved_snapshot(raw))
+    restated = lake.dates_with_rows("file_rows")
+    if not restated:
+        lake.replace_dates("snapshots", rows)
+        return
+    own = F.col("snapshot_date").isin(*[F.lit(d) for d in restated])
+    lake.replace_dates("snapshots", rows.where(~own))
+    lake.replace_dates("loaded", rows.where(own))
+    combine_dates(lake, restated)
 
 
 def snapshot_extract_load(lake: Lake, headers: DataFrame, lines: DataFrame, as_of, today_only=False) -> DataFrame:
@@ -94,65 +106,90 @@ def snapshot_extract_load(lake: Lake, headers: DataFrame, lines: DataFrame, as_o
     return lake.read_dates("snapshots", [as_of]).select(*S.SNAPSHOT_COLUMNS)
 
 
-def extract_key_report(lake: Lake, as_of) -> DataFrame:
-    """Rejected extract rows of a date, one row per (row, reason)."""
-    path = f"{lake.path('quarantine')}/extract/snapshot_date={_date(as_of).isoformat()}"
-    return lake.spark.read.parquet(path).select("*", F.explode("reasons").alias("reason"))
-
-
 def snapshot_file_ingest(lake: Lake, feed: DataFrame, batch: str = "files") -> DataFrame:
     """Parse landed export rows, quarantine rejects and store accepted rows by date.
 
-    A stored date's rows are replaced only for the keys the files deliver:
-    the date partition becomes its earlier rows overlaid with the accepted
-    file rows.  Returns the accepted rows.
+    The accepted rows are laid over the stored snapshots (see
+    :func:`apply_landings`).  Returns them, one per snapshot key.
     """
     parsed = ingest.parse_feed(ingest.latest_landings(feed)).checkpoint()
     ingest.rejected_rows(parsed).write.mode("overwrite").parquet(f"{lake.path('quarantine')}/feed/{batch}")
-    accepted = ingest.accepted_rows(parsed)
-    overlay_snapshots(lake, accepted)
-    return accepted.select(*S.SNAPSHOT_COLUMNS, "file_name", "landed_at")
+    apply_landings(lake, parsed)
+    return ingest.accepted_rows(parsed).select(*S.SNAPSHOT_COLUMNS, "file_name", "landed_at")
 
 
-def overlay_snapshots(lake: Lake, accepted: DataFrame) -> list[dt.date]:
-    """Merge accepted file rows into the stored snapshot dates they belong to.
+def apply_landings(lake: Lake, parsed: DataFrame, only=None) -> list[dt.date]:
+    """Lay landed files over the stored snapshots; returns the dates that changed.
 
-    Per key, file rows beat loaded rows, and among file rows the latest
-    landing then the greatest row number wins, so applying files in any
-    order gives the same table.  Returns the dates touched.
+    A file counts only in its latest landing, also when an earlier one arrives
+    later or was applied before.  Per key, file rows beat loaded rows, and among
+    them the latest landing, then the greatest row number wins.  Loaded rows and
+    file rows are kept apart, so a key that a new landing drops falls back to the
+    row below it.  Files applied in any order, or twice, give the same tables.
+    ``only`` limits the change to one date.
     """
-    incoming = stored_snapshot_rows(accepted.withColumn("loaded_at", F.col("landed_at")))
-    dates = [r[0] for r in incoming.select("snapshot_date").distinct().collect()]
-    if not dates:
-        return []
-    current = lake.read_dates("snapshots", dates)
-    both = current.unionByName(incoming)
-    w_order = [
-        F.col("landed_at").isNotNull().desc(),
-        F.col("landed_at").desc_nulls_last(),
-        F.col("row_num").desc_nulls_last(),
-        F.col("loaded_at").desc_nulls_last(),
-        F.col("load_id").desc_nulls_last(),
-    ]
-    w = Window.partitionBy(*S.SNAPSHOT_KEY).orderBy(*w_order)
-    merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    # The merged rows are read from the partitions about to be replaced, so
-    # cut the lineage to the old files before overwriting them.
-    merged = merged.checkpoint()
-    lake.replace_dates("snapshots", merged)
-    return sorted(dates)
+    known = lake.read("landings").groupBy("file_name").agg(F.max("landed_at").alias("known"))
+    current = (
+        parsed.join(known, "file_name", "left")
+        .where(F.col("known").isNull() | (F.col("landed_at") >= F.col("known")))
+        .drop("known")
+    )
+    accepted = F.when(F.size("reasons") == 0, F.col("snapshot_date"))
+    landings = current.groupBy("file_name", "landed_at").agg(F.array_sort(F.collect_set(accepted)).alias("dates")).checkpoint()
+    incoming = stored_snapshot_rows(
+        current.where(F.size("reasons") == 0).withColumn("loaded_at", F.col("landed_at"))
+    )
+    # Dates of the new rows, and of the earlier landings that they supersede.
+    before = lake.read("landings").join(landings.select("file_name"), "file_name", "left_semi")
+    touched = landings.select(F.explode("dates").alias("d")).union(before.select(F.explode("dates"))).distinct()
+    dates = sorted(r[0] for r in touched.collect() if only is None or r[0] == only)
+    if dates:
+        _keep_loaded_rows(lake, dates)
+        others = lake.read_dates("file_rows", dates).join(landings.select("file_name"), "file_name", "left_anti")
+        changed = F.col("snapshot_date").isin(*[F.lit(d) for d in dates])
+        # The rows are read from the partitions they replace, so their lineage is cut first.
+        _replace(lake, "file_rows", others.unionByName(incoming.where(changed)).checkpoint(), dates)
+        combine_dates(lake, dates)
+    if only is None:
+        landings.write.mode("append").parquet(lake.path("landings"))
+    return dates
+
+
+def _keep_loaded_rows(lake: Lake, dates: list[dt.date]) -> None:
+    """Set the loaded rows of dates aside before files first restate them."""
+    new = [d for d in dates if d not in set(lake.dates_with_rows("loaded"))]
+    if new:
+        lake.replace_dates("loaded", lake.read_dates("snapshots", new).where("file_name is null"))
+
+
+def combine_dates(lake: Lake, dates: list[dt.date]) -> None:
+    """Build the snapshots of dates from their loaded rows and file rows."""
+    both = lake.read_dates("loaded", dates).unionByName(lake.read_dates("file_rows", dates))
+    order = [F.col(c).desc_nulls_last() for c in ("landed_at", "row_num", "loaded_at", "load_id")]
+    w = Window.partitionBy(*S.SNAPSHOT_KEY).orderBy(*order)
+    _replace(lake, "snapshots", both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"), dates)
+
+
+def _replace(lake: Lake, table: str, rows: DataFrame, dates: list[dt.date]) -> None:
+    """Replace all of ``dates``; those without rows become empty."""
+    lake.replace_dates(table, rows)
+    left = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
+    for d in dates:
+        if d not in left:
+            lake.clear_date(table, d)
 
 
 # --- delta runs -------------------------------------------------------------
 
 
-def run_delta_job(lake: Lake, d, p=None, run_id: str | None = None, snapshots: DataFrame | None = None) -> DataFrame:
+def run_delta_job(
+    lake: Lake, d, p=None, run_id: str | None = None, snapshots: DataFrame | None = None, replace_log: bool = False
+) -> DataFrame:
     """Classify d against p, store deltas and labels for d, and log the run.
 
-    ``snapshots`` defaults to the lake's stored snapshots.  The date's
-    earlier deltas, labels and run record are replaced, so a rerun (or a
-    rebuild) leaves exactly one run record for d.  Returns the stored
-    delta rows of d.
+    ``snapshots`` defaults to the lake's stored snapshots.  The date's earlier
+    deltas and labels are replaced.  Its earlier run records stay, unless
+    ``replace_log`` is set.  Returns the stored delta rows of d.
     """
     spark = lake.spark
     rows = snapshots if snapshots is not None else lake.read("snapshots")
@@ -160,7 +197,7 @@ def run_delta_job(lake: Lake, d, p=None, run_id: str | None = None, snapshots: D
     p = _date(p) if p is not None else snap.previous_date(rows, d)
     run_id = run_id or str(uuid.uuid4())
     start = _now()
-    _log_event(lake, run_id, start, None, d, p, 0, "Running", None, 0, replace=True)
+    _log_event(lake, run_id, start, None, d, p, 0, "Running", None, 0, replace=replace_log)
     try:
         deltas = changes.line_deltas(rows, d, p)
         obs = Observation(f"delta_rows_{uuid.uuid4().hex}")
@@ -176,7 +213,29 @@ def run_delta_job(lake: Lake, d, p=None, run_id: str | None = None, snapshots: D
 
 def rebuild_delta(lake: Lake, d, p=None, snapshots: DataFrame | None = None) -> DataFrame:
     """Replace one date's deltas, labels and run record; other dates stay as they are."""
-    return run_delta_job(lake, d, p, snapshots=snapshots)
+    return run_delta_job(lake, d, p, snapshots=snapshots, replace_log=True)
+
+
+def rebuild_dates(lake: Lake, changed: list[dt.date]) -> list[dt.date]:
+    """Rebuild deltas, labels and metrics after ``changed`` snapshot dates; returns the dates rebuilt.
+
+    Those are the changed dates and, for each, the next stored date, which is
+    compared with it.  The first date of the history has nothing to be compared
+    with, so it has no deltas; neither has a date without rows.
+    """
+    stored = lake.dates_with_rows("snapshots")
+    later = {min((s for s in stored if s > d), default=None) for d in changed} - {None}
+    rebuilt = sorted(later | set(changed))
+    for d in rebuilt:
+        earlier = [s for s in stored if s < d]
+        if d in stored and earlier:
+            rebuild_delta(lake, d, earlier[-1])
+        else:
+            lake.clear_date("deltas", d)
+            lake.clear_date("labels", d)
+    update_metrics(lake, rebuilt)
+    publish_metrics(lake)
+    return rebuilt
 
 
 def backfill_deltas(lake: Lake, snapshots: DataFrame | None = None) -> DataFrame:
@@ -201,13 +260,6 @@ def backfill_deltas(lake: Lake, snapshots: DataFrame | None = None) -> DataFrame
     return lake.read("deltas")
 
 
-def refresh_metrics(lake: Lake) -> DataFrame:
-    """Recompute the daily metrics from stored snapshots and replace the metrics table."""
-    m = metrics.daily_metrics(lake.read("snapshots"))
-    lake.replace_dates("metrics", m)
-    return lake.read("metrics")
-
-
 # --- exports and archive ----------------------------------------------------
 
 
@@ -222,7 +274,8 @@ def export_metrics_json(report: DataFrame, path: str) -> None:
 
 def export_csv(df: DataFrame, path: str) -> None:
     """Write rows as CSV with a header row; nulls are empty fields."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    kept = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("overwrite").options(header=True, nullValue="", **kept).csv(path)
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -232,18 +285,18 @@ def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 def archive_snapshots(lake: Lake, cutoff) -> DataFrame:
     """Move dates before the cutoff to the archive, keeping the last of them live.
 
-    Returns the archived rows.  The latest date before the cutoff stays in
+    Returns everything that the archive holds before the cutoff, earlier calls
+    included.  The latest date before the cutoff stays in
     both tables so that the first live date's deltas can still be rebuilt.
     """
     cutoff = _date(cutoff)
     dates = lake.dates_with_rows("snapshots")
     old = [d for d in dates if d < cutoff]
-    if not old:
-        return lake.spark.createDataFrame([], STORED_SNAPSHOT)
-    lake.replace_dates("archive", lake.read_dates("snapshots", old))
+    if old:
+        lake.replace_dates("archive", lake.read_dates("snapshots", old))
     for d in old[:-1]:
         lake.clear_date("snapshots", d)
-    return lake.read_dates("archive", old)
+    return lake.read("archive").where(F.col("snapshot_date") < F.lit(cutoff))
 
 
 # --- metrics table and the daily cycle --------------------------------------
@@ -323,27 +376,22 @@ def publish_metrics(lake: Lake) -> DataFrame:
 def daily_cycle(lake: Lake, feed: DataFrame, d) -> DataFrame:
     """Load date d's export rows, store the snapshot, run its deltas, refresh metrics.
 
+    Rejected rows are quarantined whatever their date, since it may be what
+    cannot be read.  Without accepted rows the date keeps its stored rows.
     Rerunning the same date repeats every step on whole partitions and gives
     the same tables.  Returns the stored delta rows of d.
     """
     d = _date(d)
-    parsed = ingest.parse_feed(ingest.latest_landings(feed)).where(F.col("snapshot_date") == F.lit(d)).checkpoint()
+    parsed = ingest.parse_feed(ingest.latest_landings(feed)).checkpoint()
     ingest.rejected_rows(parsed).write.mode("overwrite").parquet(
         f"{lake.path('quarantine')}/cycle/snapshot_date={d.isoformat()}"
     )
-    accepted = ingest.accepted_rows(parsed)
-    if accepted.isEmpty():
-        lake.clear_date("snapshots", d)
-    else:
-        overlay_snapshots(lake, accepted)
-    stored = lake.dates_with_rows("snapshots")
-    earlier = [s for s in stored if s < d]
-    p = earlier[-1] if earlier else None
-    out = run_delta_job(lake, d, p)
-    later = [s for s in stored if s > d]
-    update_metrics(lake, [d] + later[:1])
-    publish_metrics(lake)
-    return out
+    apply_landings(lake, parsed, only=d)
+    rebuild_dates(lake, [d])
+    if d not in lake.dates_with_rows("snapshots"):
+        # Every line of the date before is gone.
+        rebuild_delta(lake, d)
+    return lake.read_dates("deltas", [d])
 
 
 # --- stored-table scans and appends -----------------------------------------

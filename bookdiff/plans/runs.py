@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.operators import changes, ingest, metrics
+from bookdiff.operators import changes, extract, ingest, metrics
 from bookdiff.operators import snapshots as snap
 from bookdiff.plans import jobs
 from bookdiff.session import checkpoint_root
@@ -84,6 +84,17 @@ def snapshot_extract_load(spark, tables, as_of=LIVE_EXTRACT_DATE, today_only=Fal
     )
 
 
+def order_extract(spark, tables, as_of=LIVE_EXTRACT_DATE, business_unit=None, today_only=False, lake_root=None) -> DataFrame:
+    """Export the 24-column extract of all live order lines as CSV, and return it."""
+    names = ("so_header", "so_line", "customer_master", "item_master")
+    rows = extract.order_extract(
+        *[read_table(spark, tables, name) for name in names], as_of, today_only=today_only, business_unit=business_unit
+    )
+    path = f"{new_lake(spark, lake_root).root}/exports/order_extract_csv"
+    jobs.export_csv(rows, path)
+    return rows
+
+
 def snapshot_file_ingest(spark, tables, lake_root=None) -> DataFrame:
     lake = new_lake(spark, lake_root)
     accepted = jobs.snapshot_file_ingest(lake, read_table(spark, tables, "snapshot_feed"))

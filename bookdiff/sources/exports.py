@@ -7,7 +7,7 @@ The file's name and modification time come from the file source's
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,19 +17,26 @@ from bookdiff import schemas as S
 def read_export_csv(spark: SparkSession, path: str, mapping: dict[str, str] | None = None) -> DataFrame:
     """Read export CSV files with a header row into ``schemas.SNAPSHOT_FEED`` columns.
 
-    ``mapping`` renames the files' header names to snapshot column names
-    (for exports that use other headings); unmapped names are used as they
-    are.  ``row_num`` is left null: a CSV split carries no line position.
+    ``mapping`` renames the files' headings to snapshot column names (for exports
+    that use other ones).  Columns are found by their heading, in any order; other
+    columns are ignored and missing ones null.  All files of one call must have the
+    same headings in the same order, else reading them fails.  ``row_num`` counts a
+    file's rows from the top.
     """
-    mapping = dict(mapping or {})
-    headings = [k for k, v in mapping.items()] if mapping else S.FEED_TEXT_COLUMNS
+    mapping = mapping or {}
+    headings = spark.read.option("header", True).csv(path).columns
     schema = T.StructType([T.StructField(h, T.StringType(), True) for h in headings])
-    df = spark.read.schema(schema).option("header", True).csv(path)
-    renamed = df.select(*[F.col(h).alias(mapping.get(h, h)) for h in headings], "_metadata")
-    have = set(renamed.columns)
-    return renamed.select(
+    df = spark.read.schema(schema).options(header=True, enforceSchema=False).csv(path)
+    columns = {mapping.get(h.strip(), h.strip()): F.col(f"`{h}`") for h in headings}
+    placed = df.select(
+        *[columns.get(c, F.lit(None).cast("string")).alias(c) for c in S.FEED_TEXT_COLUMNS],
         F.col("_metadata.file_name").alias("file_name"),
-        F.lit(None).cast("int").alias("row_num"),
-        *[(F.col(c) if c in have else F.lit(None).cast("string")).alias(c) for c in S.FEED_TEXT_COLUMNS],
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
     )
+    top_down = Window.partitionBy("_path").orderBy("_block", "_id")
+    return placed.select(
+        "file_name", F.row_number().over(top_down).alias("row_num"), *S.FEED_TEXT_COLUMNS, "landed_at"
+    )

@@ -9,6 +9,9 @@ Layout under ``root``::
     metrics/snapshot_date=.../            daily metrics rows
     quarantine/...                        rejected input rows with reasons
     archive/snapshot_date=.../            archived snapshot dates
+    loaded/snapshot_date=.../             the order system's own rows of dates that export files restate
+    file_rows/snapshot_date=.../          accepted rows of every export file's latest landing
+    landings/                             every landing of an export file, with its dates
 
 A date is replaced by writing its partition folder in ``overwrite`` mode.
 That is a static overwrite: an empty result leaves the date empty rather
@@ -37,6 +40,13 @@ STORED_SNAPSHOT = T.StructType(
         T.StructField("row_num", T.IntegerType(), True),
     ]
 )
+LANDINGS = T.StructType(
+    [
+        T.StructField("file_name", T.StringType(), True),
+        T.StructField("landed_at", T.TimestampNTZType(), True),
+        T.StructField("dates", T.ArrayType(T.DateType()), True),
+    ]
+)
 LABELLED_SNAPSHOT = T.StructType(
     [T.StructField(n, t, True) for n, t in S.SNAPSHOT_FIELDS] + [T.StructField("notes", T.StringType(), True)]
 )
@@ -70,6 +80,9 @@ class Lake:
         "run_log": S.RUN_LOG,
         "metrics": METRICS,
         "archive": STORED_SNAPSHOT,
+        "loaded": STORED_SNAPSHOT,
+        "file_rows": STORED_SNAPSHOT,
+        "landings": LANDINGS,
     }
 
     def __init__(self, spark: SparkSession, root: str):
@@ -112,10 +125,15 @@ class Lake:
         df.select(*cols).write.mode("append").parquet(self.partition_path(table, d))
 
     def replace_dates(self, table: str, df: DataFrame) -> None:
-        """Replace every date present in ``df`` in one job (dynamic partition overwrite)."""
+        """Replace every date present in ``df`` in one job (dynamic partition overwrite).
+
+        Rows are rebalanced by date first: small dates get one file, large ones
+        are split over tasks by their size.
+        """
         cols = [f.name for f in self.SCHEMAS[table].fields]
         (
             df.select(*cols)
+            .hint("rebalance", "snapshot_date")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")

@@ -12,6 +12,7 @@ from bookdiff import schemas as S
 from bookdiff.operators import changes, extract, ingest, metrics
 from bookdiff.plans import jobs
 from bookdiff.sources.lake import Lake
+from bookdiff.streaming import incremental
 from tests import fixtures as fx
 
 
@@ -46,6 +47,17 @@ def test_rebuild_twice_is_the_same_and_keeps_one_record(spark, lake):
     assert jobs.run_log(lake).where(F.col("snapshot_date") == F.lit(fx.CUR)).count() == 1
 
 
+def test_the_log_keeps_a_failed_run_beside_its_retry_until_a_rebuild(spark, lake):
+    raw = fx.frame(spark, fx.golden_rows())
+    broken = raw.withColumn("open_qty", F.raise_error("broken load").cast(S.MONEY))
+    with pytest.raises(Exception):
+        jobs.run_delta_job(lake, fx.CUR, fx.PREV, run_id="a", snapshots=broken)
+    jobs.run_delta_job(lake, fx.CUR, fx.PREV, run_id="b", snapshots=raw)
+    assert {r.run_id: r.run_status for r in jobs.run_log(lake).collect()} == {"a": "Failed", "b": "Success"}
+    jobs.rebuild_delta(lake, fx.CUR, fx.PREV, snapshots=raw)
+    assert jobs.run_log(lake).count() == 1
+
+
 def test_empty_rebuild_clears_old_rows_and_leaves_other_dates(spark, lake):
     raw = fx.frame(spark, fx.golden_rows())
     other = dt.date(2024, 10, 9)
@@ -96,6 +108,8 @@ def test_archive_keeps_last_earlier_date_live(spark, lake):
     assert lake.dates_with_rows("snapshots") == [fx.PREV, fx.CUR]
     live = lake.read("snapshots").count()
     assert live + archived.count() - archived.where(F.col("snapshot_date") == F.lit(fx.PREV)).count() == raw.count()
+    rows = archived.count()
+    assert jobs.archive_snapshots(lake, fx.CUR).count() == rows
     assert jobs.archive_snapshots(lake, dt.date(2000, 1, 1)).count() == 0
 
 
@@ -120,6 +134,69 @@ def test_csv_round_trip(spark, tmp_path):
     jobs.export_csv(deltas, str(tmp_path / "csv"))
     back = jobs.read_exported_csv(spark, str(tmp_path / "csv"), S.DELTA)
     assert _rows(back) == _rows(deltas)
+    padded = deltas.limit(1).withColumn("order_nbr", F.lit(" SO1 "))
+    jobs.export_csv(padded, str(tmp_path / "padded"))
+    assert jobs.read_exported_csv(spark, str(tmp_path / "padded"), S.DELTA).first()["order_nbr"] == " SO1 "
+
+
+def export(day, orders, landed, unit="U1", **values):
+    """Made-up export rows of one file: an open quantity by order number."""
+    name = f"orders_{unit}_{day:%Y%m%d}.csv"
+    date = values.get("snapshot_date", day.isoformat())
+    return [
+        (name, i, date, order, "1", "ITEM-1", "10", str(qty), "10", "10", "CUST-1", "2024-10-01", "", "WH1", "SP1",
+         "Open", dt.datetime(2024, 10, 20, landed))
+        for i, (order, qty) in enumerate(orders.items(), 1)
+    ]
+
+
+def check_against_history(lake):
+    """Stored deltas and metrics are those of the stored snapshots."""
+    snapshots = lake.read("snapshots")
+    assert _rows(lake.read("deltas")) == _rows(changes.delta_history(snapshots))
+    columns = metrics.DAILY_METRICS_COLUMNS
+    stored, wanted = (sorted(map(tuple, m.select(*columns).collect())) for m in (lake.read("metrics"), metrics.daily_metrics(snapshots)))
+    assert stored == wanted
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0)])
+def test_a_file_landed_again_replaces_its_earlier_landing(spark, lake, order):
+    days = [dt.date(2024, 10, d) for d in (8, 9, 10)]
+    loaded = [fx.row(d, o, 1, 5, 10) for d in days for o in ("A", "B")]
+    jobs.store_snapshots(lake, fx.frame(spark, loaded))
+    jobs.rebuild_dates(lake, days)
+    # The second landing drops B, which falls back to its loaded row, and C, which goes.
+    landings = [export(days[0], {"A": 1, "B": 1, "C": 1}, 6), export(days[0], {"A": 2}, 7)]
+    for i in order:
+        incremental.apply_landed_batch(lake, spark.createDataFrame(landings[i], S.SNAPSHOT_FEED), i)
+    rows = lake.read_dates("snapshots", [days[0]]).select("order_nbr", "open_qty").collect()
+    assert sorted((r[0], int(r[1])) for r in rows) == [("A", 2), ("B", 5)]
+    check_against_history(lake)
+    # A landing without an accepted row takes back the whole file; its date had files only.
+    only_file = dt.date(2024, 10, 11)
+    for landed, qty in ((6, "3"), (7, "none")):
+        incremental.apply_landed_batch(lake, spark.createDataFrame(export(only_file, {"A": qty}, landed), S.SNAPSHOT_FEED), landed)
+        assert (only_file in lake.dates_with_rows("snapshots")) == (landed == 6)
+        check_against_history(lake)
+
+
+def test_reloading_a_middle_date_rebuilds_the_next_and_quarantines_unreadable_dates(spark, lake):
+    days = [dt.date(2024, 10, d) for d in (8, 9, 10)]
+    jobs.store_snapshots(lake, fx.frame(spark, [fx.row(d, o, 1, 5, 10) for d in days for o in ("A", "B")]))
+    jobs.rebuild_dates(lake, days)
+    feed = export(days[1], {"A": 1}, 6) + export(days[1], {"B": 1}, 6, unit="U2", snapshot_date="someday")
+    jobs.daily_cycle(lake, spark.createDataFrame(feed, S.SNAPSHOT_FEED), days[1])
+    check_against_history(lake)
+    assert lake.read_dates("deltas", [days[2]]).count() == 1
+    rejected = spark.read.parquet(f"{lake.path('quarantine')}/cycle")
+    assert [r.reasons for r in rejected.collect()] == [["parse:snapshot_date"]]
+
+
+def test_history_is_stored_in_few_files_per_date(spark, lake):
+    rows = [fx.row(dt.date(2024, 10, 1) + dt.timedelta(d), f"SO{i}", 1, 5, 10) for d in range(20) for i in range(40)]
+    jobs.store_snapshots(lake, fx.frame(spark, rows).repartition(8))
+    for folder in Path(lake.path("snapshots")).glob("snapshot_date=*"):
+        assert len(list(folder.glob("part-*"))) == 1
 
 
 def test_extract_rejects_with_reasons(spark):

@@ -69,11 +69,86 @@ def test_order_extract_has_24_columns_and_one_row_per_joined_line(spark, data_di
         read_table(spark, t, "item_master"),
         as_of=dt.datetime(2026, 4, 2, 6, 0),
     )
-    assert len(out.columns) == 24 and out.columns[0] == "snapshot_ts"
+    assert len(out.columns) == 24 and out.columns[0] == "snapshot_date"
     assert out.count() == book.header_line_join(spark, t).count()
+    headers = [read_table(spark, t, name) for name in ("so_header", "so_line", "customer_master", "item_master")]
+    day = headers[0].agg(F.max("order_date")).first()[0]
+    today = extract.order_extract(*headers, as_of=dt.datetime.combine(day, dt.time(6)), today_only=True, business_unit="X")
+    assert 0 < today.count() < out.count()
+    assert today.count() == out.where(F.col("order_date") == F.lit(day)).count()
+    assert {tuple(r) for r in today.select("order_date", "business_unit").distinct().collect()} == {(day, "X")}
     assert out.where(~F.col("line_ship_date").eqNullSafe(F.col("ship_date"))).count() == 0
 
 
+def test_export_columns_are_found_by_heading_and_the_last_row_of_a_key_wins(spark, tmp_path):
+    # Made-up export file with renamed headings in another order, and one key twice.
+    columns = list(reversed(S.FEED_TEXT_COLUMNS))
+    values = dict(
+        snapshot_date="2026-03-31", order_nbr="SO7", line_nbr="1", inventory_id="I1", order_qty="5", unit_price="2",
+        ext_price="10", customer_id="C1", order_date="2026-03-01", order_status="Open",
+    )
+    lines = [",".join("Qty Open" if c == "open_qty" else c for c in columns)]
+    lines += [",".join((values | {"open_qty": str(qty)}).get(c, "") for c in columns) for qty in (4, 9, 3)]
+    (tmp_path / "orders_U9_20260331.csv").write_text("\n".join(lines) + "\n")
+    (row,) = jobs.snapshot_csv_ingest(spark, str(tmp_path), {"Qty Open": "open_qty"}).collect()
+    assert (row.order_nbr, row.open_qty, row.order_date) == ("SO7", Decimal(3), dt.date(2026, 3, 1))
+
+
+DAYS = [dt.date(2024, 10, d) for d in (8, 9, 10, 11)]
+
+
+def _line(day, order, qty, price=10, status="Open", **other):
+    row = dict(zip([f.name for f in S.ORDER_SNAPSHOT.fields], fx.row(day, order, 1, qty, price, status)))
+    return tuple((row | other)[f.name] for f in S.ORDER_SNAPSHOT.fields)
+
+
+def test_item_demand_by_class(spark):
+    # A is canceled and stays so, B is delivered in part, C moves to another item, D is new, E leaves.
+    rows = [
+        _line(DAYS[0], "A", 5, inventory_id="X"), _line(DAYS[1], "A", 5, status="Canceled", inventory_id="X"),
+        _line(DAYS[2], "A", 5, status="Canceled", inventory_id="X"),
+        _line(DAYS[0], "B", 8, inventory_id="X"), _line(DAYS[1], "B", 6, inventory_id="X"), _line(DAYS[2], "B", 6, inventory_id="X"),
+        _line(DAYS[0], "C", 3, inventory_id="X"), _line(DAYS[1], "C", 3, inventory_id="Y"), _line(DAYS[2], "C", 3, inventory_id="Y"),
+        _line(DAYS[1], "D", 4, inventory_id="Y"), _line(DAYS[2], "D", 4, inventory_id="Y"),
+        _line(DAYS[1], "E", 7, inventory_id="Z"),
+    ]
+    found = {tuple(r)[:2]: tuple(map(int, r[2:])) for r in metrics.item_demand_changes(fx.frame(spark, rows)).collect()}
+    assert found == {
+        (DAYS[1], "X"): (0, -5, -3, -2, -10),
+        (DAYS[1], "Y"): (4, 0, 3, 0, 7),
+        (DAYS[1], "Z"): (7, 0, 0, 0, 7),
+        (DAYS[2], "Z"): (0, -7, 0, 0, -7),
+    }
+
+
+def test_salesperson_movement_follows_the_row_of_the_date(spark):
+    rows = [
+        _line(DAYS[0], "A", 5, salesperson_id="P"), _line(DAYS[1], "A", 6, salesperson_id=None),
+        _line(DAYS[0], "B", 2, salesperson_id="P"), _line(DAYS[0], "C", 1, salesperson_id="Q"), _line(DAYS[1], "C", 1, salesperson_id="Q"),
+    ]
+    found = metrics.salesperson_daily_movement(fx.frame(spark, rows)).where(F.col("snapshot_date") == F.lit(DAYS[1])).collect()
+    assert {r[1]: tuple(map(int, r[2:])) for r in found} == {
+        None: (60, 0, 0, 10, 0, 1),
+        "P": (0, 0, -20, 0, 0, 1),
+        "Q": (10, 0, 0, 0, 0, 0),
+    }
+
+
+def test_streaks_end_where_a_date_is_within_tolerance_or_missing(spark):
+    # One customer is out on days 1, 2 and 4; the other on day 3 only has no report on day 4.
+    rows = [
+        (DAYS[0], "U", "A", Decimal(5), True), (DAYS[1], "U", "A", None, True), (DAYS[2], "U", "A", Decimal(0), False),
+        (DAYS[3], "U", "A", Decimal(-7), True), (DAYS[2], "U", "B", Decimal(1), True),
+    ]
+    columns = "report_date date, business_unit string, customer_id string, difference decimal(38,8), out_of_tolerance boolean"
+    found = metrics.control_total_streaks(spark.createDataFrame(rows, columns)).orderBy("customer_id", "first_date").collect()
+    assert [tuple(r)[1:] for r in found] == [
+        ("A", DAYS[0], DAYS[1], 2, 1, Decimal(5), False),
+        ("A", DAYS[3], DAYS[3], 1, 0, Decimal(7), True),
+        ("B", DAYS[2], DAYS[2], 1, 0, Decimal(1), False),
+    ]
+
+
 def test_attach_class_totals_matches_daily_metrics(spark, data_dir):
     raw = read_table(spark, f"{data_dir}/sf0.001", "order_snapshot")
     hist = changes.delta_history(raw)
