@@ -138,6 +138,11 @@ def history_pairs_with_deltas(raw: DataFrame, columns: list[str] | None = None,
         table, needed = snap.dates_in_scope(raw, keep)
         scoped = raw.where(F.col("snapshot_date").isin(*[F.lit(d) for d in needed]))
         pairs = snap.pair_lines(scoped, table, columns)
+    return with_deltas(pairs)
+
+
+def with_deltas(pairs: DataFrame) -> DataFrame:
+    """Aligned pairs plus their delta columns; notes is null for an unchanged line or a first date."""
     exprs = delta_values()
     notes, rest = exprs[0], exprs[1:]
     classified = F.when(F.col("prev_date").isNotNull(), notes)

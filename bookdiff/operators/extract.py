@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.functions.expressions import strip_text
+from bookdiff.functions.expressions import differs, open_value, strip_text
 from bookdiff.operators.quality import rule_violations
 
 ORDER_KEY = ["order_type", "order_nbr"]
@@ -193,3 +193,34 @@ def order_extract(
         "order_request_date", "order_ship_date", "line_order_date", "line_request_date",
         F.col("ship_date").alias("line_ship_date"), F.col("created_at").alias("line_created"),
     )
+
+
+RECONCILED = [
+    "business_unit", "customer_id", "ext_price", "inventory_id", "open_qty", "order_date", "order_qty",
+    "requested_ship_date", "salesperson_id", "unit_price", "warehouse_id",
+]
+
+
+def extract_reconciliation(live: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Lines that one date's live and delivered snapshot rows do not agree on.
+
+    A line is missing on one side, or differs in the listed columns; a status is not
+    compared, since the sources use different words.  Lines that agree are left out.
+    """
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*S.LINE_KEY, F.struct(*RECONCILED).alias(name))
+
+    both = side(live, "live").join(side(delivered, "file"), S.LINE_KEY, "full")
+    missing = F.col("live").isNull() | F.col("file").isNull()
+    columns = [F.when(differs(F.col(f"live.{c}"), F.col(f"file.{c}")), F.lit(c)) for c in RECONCILED]
+    rows = both.select(
+        *S.LINE_KEY,
+        F.when(F.col("file").isNull(), F.lit("missing_in_files"))
+        .when(F.col("live").isNull(), F.lit("missing_in_live"))
+        .otherwise(F.lit("different"))
+        .alias("finding"),
+        F.when(missing, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*columns))).alias("differing_columns"),
+        *[open_value(f"{s}.open_qty", f"{s}.unit_price").cast(S.TOTAL).alias(f"{s}_open_value") for s in ("live", "file")],
+    )
+    return rows.where((F.col("finding") != "different") | (F.size("differing_columns") > 0))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
+from bookdiff.functions.expressions import month_start
 from bookdiff.operators import snapshots as snap
 
 TERMINAL = [S.SHIPPED, S.CANCELED, "Deleted"]
@@ -110,29 +111,45 @@ def outcome_rates(outcomes: DataFrame) -> DataFrame:
     return counts.select("outcome", "orders", (F.col("orders") / total).cast("double").alias("share"))
 
 
-def shipped_lines(raw: DataFrame) -> DataFrame:
-    """Lines that became Shipped after a non-Shipped row, with their ship date and days."""
-    states = lifecycle_states(raw, ["order_date", "customer_id", "inventory_id", "warehouse_id"])
+def shipped_lines(raw: DataFrame, columns=("customer_id", "inventory_id", "warehouse_id")) -> DataFrame:
+    """Lines that became Shipped after a non-Shipped row, with their ship date and days.
+
+    ``columns`` are taken from the line's row on its ship date.
+    """
+    states = lifecycle_states(raw, ["order_date", *columns])
     w = _line_window()
     first_state = F.first("state").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     s = states.withColumn("_first_state", first_state).where(
         (F.col("_first_state") != S.SHIPPED) & (F.col("state") == S.SHIPPED)
     )
     first = s.groupBy(*S.LINE_KEY).agg(
-        F.min_by(
-            F.struct("snapshot_date", "order_date", "customer_id", "inventory_id", "warehouse_id"), "snapshot_date"
-        ).alias("_r")
+        F.min_by(F.struct("snapshot_date", "order_date", *columns), "snapshot_date").alias("_r")
     )
     return first.select(
         *S.LINE_KEY,
         F.col("_r.snapshot_date").alias("ship_date"),
-        F.col("_r.customer_id").alias("customer_id"),
-        F.col("_r.inventory_id").alias("inventory_id"),
-        F.col("_r.warehouse_id").alias("warehouse_id"),
+        *[F.col(f"_r.{c}").alias(c) for c in columns],
         F.datediff("_r.snapshot_date", "_r.order_date").alias("days"),
     )
 
 
+def on_time_shipping(raw: DataFrame) -> DataFrame:
+    """Per ship month and customer: lines shipped, and how many by their requested date.
+
+    Lines without a requested date count as shipped but not in the percentage.
+    """
+    lines = shipped_lines(raw, ["customer_id", "requested_ship_date"])
+    late = F.datediff("ship_date", "requested_ship_date")
+    dated = F.count("requested_ship_date")
+    return lines.groupBy(month_start("ship_date").alias("ship_month"), "customer_id").agg(
+        F.count(F.lit(1)).alias("shipped_lines"),
+        F.count_if(F.col("requested_ship_date").isNull()).alias("undated_lines"),
+        F.count_if(late <= 0).alias("on_time_lines"),
+        (F.try_divide(F.count_if(late <= 0), dated) * 100).alias("on_time_pct"),
+        F.avg(F.when(late > 0, late)).alias("mean_days_late"),
+    )
+
+
 def time_to_ship(raw: DataFrame) -> DataFrame:
     """Count, mean and maximum days to ship by customer, item and warehouse."""
     lines = shipped_lines(raw)

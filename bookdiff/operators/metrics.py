@@ -93,13 +93,14 @@ def daily_book(raw: DataFrame, keep=None) -> DataFrame:
         table, needed = snap.dates_in_scope(raw, keep)
         extra = [F.lit(d) for d in needed]
         pairs = changes.history_pairs_with_deltas(raw, keep=F.col("snapshot_date").isin(*extra))
-        full = _daily_from_pairs(pairs)
+        full = daily_from_pairs(pairs)
         return full.where(keep)
     pairs = changes.history_pairs_with_deltas(raw)
-    return _daily_from_pairs(pairs)
+    return daily_from_pairs(pairs)
 
 
-def _daily_from_pairs(pairs: DataFrame) -> DataFrame:
+def daily_from_pairs(pairs: DataFrame) -> DataFrame:
+    """The daily series of aligned pairs that carry their delta columns."""
     per_date = pairs.groupBy("snapshot_date").agg(
         F.sum(F.when(F.col("cur_present"), open_value("cur_open_qty", "cur_unit_price")))
         .cast(S.TOTAL)
@@ -290,26 +291,106 @@ def salesperson_daily_movement(raw: DataFrame) -> DataFrame:
 
 def _daily_movement(raw: DataFrame, column: str) -> DataFrame:
     """A line belongs to the value on the date itself, or the one before if it has no row on it."""
-    pairs = changes.history_pairs_with_deltas(raw, [column])
-    owner = F.when(F.col("cur_present"), F.col(f"cur_{column}")).otherwise(F.col(f"prev_{column}"))
+    return _owned_lines(raw, [column]).groupBy("snapshot_date", column).agg(
+        *_movement_totals(), F.count_if(F.col("notes").isNotNull()).cast("bigint").alias("changed_lines")
+    )
+
+
+def _owned_lines(raw: DataFrame, columns: list[str]) -> DataFrame:
+    """Lines present or changed on each date, with ``columns`` from the date itself or the one before."""
+    pairs = changes.history_pairs_with_deltas(raw, columns)
+    # A line already gone has a pair too, but only its deletion counts.
+    counted = pairs.where(F.col("cur_present") | F.col("notes").isNotNull())
+    return counted.select(
+        "*",
+        *[F.when(F.col("cur_present"), F.col(f"cur_{c}")).otherwise(F.col(f"prev_{c}")).alias(c) for c in columns],
+    )
+
+
+def _movement_totals() -> list[Column]:
+    """Open value, and the value added, deleted, modified and fulfilled; 0 without rows."""
 
     def wide_sum(classes):
         return F.coalesce(F.sum(F.when(F.col("notes").isin(*classes), F.col("delta_ext_price"))), F.lit(0)).cast(
             S.WIDE_TOTAL
         )
 
-    # A line already gone has a pair too, but only its deletion counts.
-    counted = pairs.where(F.col("cur_present") | F.col("notes").isNotNull())
-    return counted.groupBy("snapshot_date", owner.alias(column)).agg(
-        F.coalesce(F.sum(F.when(F.col("cur_present"), open_value("cur_open_qty", "cur_unit_price"))), F.lit(0))
-        .cast(S.TOTAL)
-        .alias("open_total"),
+    present = F.when(F.col("cur_present"), open_value("cur_open_qty", "cur_unit_price"))
+    return [
+        F.coalesce(F.sum(present), F.lit(0)).cast(S.TOTAL).alias("open_total"),
         wide_sum([S.NEW_LINE]).alias("new_total"),
         wide_sum([S.DELETED_LINE]).alias("deleted_total"),
         wide_sum([S.MODIFIED]).alias("modified_total"),
         wide_sum([S.FULFILLED_COMPLETE, S.FULFILLED_PARTIAL]).alias("fulfilled_total"),
-        F.count_if(F.col("notes").isNotNull()).cast("bigint").alias("changed_lines"),
+    ]
+
+
+DASHBOARD_DIMENSIONS = ["business_unit", "warehouse_id", "item_class"]
+
+
+def dashboard_cube(raw: DataFrame, items: DataFrame) -> DataFrame:
+    """Open book and movement per date for every combination of unit, warehouse and item class.
+
+    ``level`` names the dimensions that a row is split by; the others are null.  A null
+    value is a group of its own.
+    """
+    lines = _owned_lines(raw, ["business_unit", "warehouse_id", "inventory_id"])
+    lines = lines.join(items.select("inventory_id", "item_class"), "inventory_id", "left")
+    subsets = [[]]
+    for name in DASHBOARD_DIMENSIONS:
+        subsets += [s + [name] for s in subsets]
+    cube = lines.groupingSets([["snapshot_date", *s] for s in subsets], "snapshot_date", *DASHBOARD_DIMENSIONS).agg(
+        *[F.grouping(c).alias(f"all_{c}") for c in DASHBOARD_DIMENSIONS],
+        F.countDistinct(F.when(F.col("cur_present"), F.col("order_nbr"))).alias("orders"),
+        F.count_if("cur_present").alias("lines"),
+        *_movement_totals(),
     )
+    level = F.concat_ws(",", *[F.when(F.col(f"all_{c}") == 0, F.lit(c)) for c in DASHBOARD_DIMENSIONS])
+    return cube.select(
+        "snapshot_date", F.when(level == "", F.lit("total")).otherwise(level).alias("level"), *DASHBOARD_DIMENSIONS,
+        "orders", "lines", "open_total", "new_total", "deleted_total", "modified_total", "fulfilled_total",
+    )
+
+
+def open_value_bridge(raw: DataFrame) -> DataFrame:
+    """From each date's previous open value per business unit to its own, without a residual.
+
+    Lines entered or left the unit, or changed in quantity (at the previous price) or in
+    price (at the new quantity).  A line that moves to another unit leaves one and
+    enters the other.
+    """
+    pairs = snap.pair_lines(raw, snap.snapshot_dates(raw), ["open_qty", "unit_price", "business_unit"])
+    pairs = pairs.where(F.col("prev_date").isNotNull())
+    zero = F.lit(0).cast(S.TOTAL)
+    before, after = open_value("prev_open_qty", "prev_unit_price"), open_value("cur_open_qty", "cur_unit_price")
+    stays = F.col("cur_present") & F.col("prev_present") & F.col("cur_business_unit").eqNullSafe(F.col("prev_business_unit"))
+    quantity = (F.col("cur_open_qty") - F.col("prev_open_qty")) * F.col("prev_unit_price")
+    price = (F.col("cur_unit_price") - F.col("prev_unit_price")) * F.col("cur_open_qty")
+
+    def side(name: str, **parts: Column) -> Column:
+        """One date's part of a line, for the unit it belonged to on that date."""
+        return F.struct(
+            F.col(f"{name}_present").alias("present"),
+            F.col(f"{name}_business_unit").alias("business_unit"),
+            *[parts.get(c, zero).cast(S.TOTAL).alias(c) for c in BRIDGE],
+        )
+
+    sides = F.array(
+        side("prev", opening_total=before, left_total=F.when(stays, zero).otherwise(-before)),
+        side(
+            "cur", closing_total=after, entered_total=F.when(stays, zero).otherwise(after),
+            quantity_effect=F.when(stays, quantity).otherwise(zero), price_effect=F.when(stays, price).otherwise(zero),
+        ),
+    )
+    return (
+        pairs.select("snapshot_date", F.inline(sides))
+        .where("present")
+        .groupBy("snapshot_date", "business_unit")
+        .agg(*[F.sum(c).cast(S.TOTAL).alias(c) for c in BRIDGE])
+    )
+
+
+BRIDGE = ["opening_total", "entered_total", "left_total", "quantity_effect", "price_effect", "closing_total"]
 
 
 def item_demand_changes(raw: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.operators import changes, extract, lifecycle, metrics, quality
+from bookdiff.operators import changes, editions, extract, ingest, lifecycle, metrics, quality
 from bookdiff.operators import snapshots as snap
 from bookdiff.sources.tables import read_table
 
@@ -373,3 +373,30 @@ def item_demand_changes(spark, tables):
 def control_total_streaks(spark, tables, tolerance=0.01):
     control = read_table(spark, tables, "control_totals")
     return metrics.control_total_streaks(metrics.reconcile_control_totals(_snap(spark, tables), control, tolerance))
+
+
+def dashboard_cube(spark, tables):
+    return metrics.dashboard_cube(_snap(spark, tables), read_table(spark, tables, "item_master"))
+
+
+def open_value_bridge(spark, tables):
+    return metrics.open_value_bridge(_snap(spark, tables))
+
+
+def metrics_restatement(spark, tables):
+    return editions.metrics_restatement(_snap(spark, tables))
+
+
+def on_time_shipping(spark, tables):
+    return lifecycle.on_time_shipping(_snap(spark, tables))
+
+
+def feed_load_report(spark, tables):
+    return ingest.feed_load_report(read_table(spark, tables, "snapshot_feed"))
+
+
+def extract_reconciliation(spark, tables, as_of=LIVE_EXTRACT_DATE):
+    """The live order tables' snapshot of a date against the delivered export files'."""
+    live = extract.snapshot_extract(read_table(spark, tables, "so_header"), read_table(spark, tables, "so_line"), as_of)
+    files = ingest.snapshot_file_ingest(read_table(spark, tables, "snapshot_feed"))
+    return extract.extract_reconciliation(live, files.where(F.col("snapshot_date") == F.lit(as_of).cast("date")))

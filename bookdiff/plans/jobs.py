@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.operators import changes, extract, ingest, metrics
+from bookdiff.operators import changes, editions, extract, ingest, metrics
 from bookdiff.operators import snapshots as snap
 from bookdiff.sources.exports import read_export_csv
 from bookdiff.sources.lake import STORED_SNAPSHOT, Lake
@@ -426,6 +426,65 @@ def delta_append(lake: Lake, delta: DataFrame, d) -> DataFrame:
     return lake.read_dates("deltas", [d])
 
 
+def publish_deltas(lake: Lake, raw: DataFrame) -> None:
+    """Append the deltas of every edition of the history to an empty delta table.
+
+    Each snapshot date has a run on each of its load days, numbered in the order of
+    loading, that sees the rows loaded by then.  A run with a key that is already stored
+    fails as a whole, so the deltas first published stay.  Runs of different dates never
+    share a key, so the first runs of all dates are done together, then their second
+    ones, and so on: the number of jobs depends on how often a date is loaded, not on
+    the number of dates.
+    """
+    rounds: list[dict[int, editions.Edition]] = []
+    earlier: dict[dt.date, int] = {}
+    for number, run in enumerate((e for e in editions.editions(raw) if e.prev_date), start=1):
+        turn = earlier[run.snapshot_date] = earlier.get(run.snapshot_date, -1) + 1
+        if turn == len(rounds):
+            rounds.append({})
+        rounds[turn][number] = run
+    for runs in rounds:
+        start = _now()
+        _log_publication(lake, [(n, *run, start, None, 0, "Running", None, 0) for n, run in runs.items()])
+        try:
+            outcome = _append_editions(lake, raw, list(runs.values()))
+        except Exception as e:
+            error = str(e)[:MAX_ERROR_LENGTH] or type(e).__name__
+            _log_publication(lake, [(n, *run, start, _now(), 0, "Failed", error, 1) for n, run in runs.items()])
+            raise
+        end = _now()
+        ended = []
+        for number, run in runs.items():
+            rows, stored = outcome.get(run.snapshot_date, (0, 0))
+            result = (0, "Failed", f"{stored} delta keys are already stored") if stored else (rows, "Success", None)
+            ended.append((number, *run, start, end, *result, 1))
+        _log_publication(lake, ended)
+
+
+def _append_editions(lake: Lake, raw: DataFrame, wanted: list[editions.Edition]) -> dict[dt.date, tuple[int, int]]:
+    """Append the editions without a stored key; returns each date's rows and stored keys."""
+    deltas = editions.edition_deltas(raw, wanted).checkpoint()
+    stored = lake.read_dates("deltas", [e.snapshot_date for e in wanted]).select(*S.SNAPSHOT_KEY, F.lit(1).alias("stored"))
+    counts = deltas.join(stored, S.SNAPSHOT_KEY, "left").groupBy("snapshot_date").agg(F.count(F.lit(1)), F.count("stored"))
+    outcome = {d: (rows, taken) for d, rows, taken in counts.collect()}
+    new = [F.lit(d) for d, (_, taken) in outcome.items() if not taken]
+    if new:
+        lake.append_dates("deltas", deltas.where(F.col("snapshot_date").isin(*new)))
+    return outcome
+
+
+def _log_publication(lake: Lake, events: list[tuple]) -> None:
+    schema = lake.SCHEMAS["publications"]
+    lake.spark.createDataFrame(events, schema).coalesce(1).write.mode("append").parquet(lake.path("publications"))
+
+
+def publication_log(lake: Lake) -> DataFrame:
+    """One row per run of :func:`publish_deltas`, failed ones included."""
+    names = [c for c in lake.SCHEMAS["publications"].fieldNames() if c != "event_seq"]
+    latest = lake.read("publications").groupBy("run_id").agg(F.max_by(F.struct(*names), "event_seq").alias("_e"))
+    return latest.select("_e.*")
+
+
 def snapshot_csv_ingest(spark: SparkSession, path: str, mapping: dict[str, str] | None = None) -> DataFrame:
     """Accepted snapshot rows of delivered CSV export files (parsed, validated, de-duplicated)."""
     return ingest.snapshot_file_ingest(read_export_csv(spark, path, mapping))

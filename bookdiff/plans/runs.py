@@ -70,6 +70,20 @@ def delta_backfill(spark, tables, lake_root=None) -> DataFrame:
     return jobs.backfill_deltas(lake).select(*S.DELTA_COLUMNS)
 
 
+def delta_append(spark, tables, lake_root=None) -> DataFrame:
+    """The deltas first published for every date, before late loads restated them."""
+    lake = new_lake(spark, lake_root)
+    jobs.publish_deltas(lake, _raw(spark, tables))
+    return jobs.delta_scan(lake)
+
+
+def delta_run_history(spark, tables, lake_root=None) -> DataFrame:
+    """Every run of :func:`delta_append`, with its outcome."""
+    lake = new_lake(spark, lake_root)
+    jobs.publish_deltas(lake, _raw(spark, tables))
+    return jobs.publication_log(lake)
+
+
 def run_log_report(spark, tables, lake_root=None) -> DataFrame:
     """Latest state of every run of a full backfill, flagging failed runs."""
     lake = seeded_lake(spark, tables, lake_root)

@@ -11,6 +11,7 @@ Layout under ``root``::
     archive/snapshot_date=.../            archived snapshot dates
     loaded/snapshot_date=.../             the order system's own rows of dates that export files restate
     file_rows/snapshot_date=.../          accepted rows of every export file's latest landing
+    publications/                         run events of the append of every load day's deltas
     landings/                             every landing of an export file, with its dates
 
 A date is replaced by writing its partition folder in ``overwrite`` mode.
@@ -47,6 +48,20 @@ LANDINGS = T.StructType(
         T.StructField("dates", T.ArrayType(T.DateType()), True),
     ]
 )
+PUBLICATIONS = T.StructType(
+    [
+        T.StructField("run_id", T.LongType(), True),
+        T.StructField("load_date", T.DateType(), True),
+        T.StructField("snapshot_date", T.DateType(), True),
+        T.StructField("prev_snapshot_date", T.DateType(), True),
+        T.StructField("run_start_time", T.TimestampNTZType(), True),
+        T.StructField("run_end_time", T.TimestampNTZType(), True),
+        T.StructField("rows_inserted", T.LongType(), True),
+        T.StructField("run_status", T.StringType(), True),
+        T.StructField("error_message", T.StringType(), True),
+        T.StructField("event_seq", T.IntegerType(), True),
+    ]
+)
 LABELLED_SNAPSHOT = T.StructType(
     [T.StructField(n, t, True) for n, t in S.SNAPSHOT_FIELDS] + [T.StructField("notes", T.StringType(), True)]
 )
@@ -83,6 +98,7 @@ class Lake:
         "loaded": STORED_SNAPSHOT,
         "file_rows": STORED_SNAPSHOT,
         "landings": LANDINGS,
+        "publications": PUBLICATIONS,
     }
 
     def __init__(self, spark: SparkSession, root: str):
@@ -125,16 +141,22 @@ class Lake:
         df.select(*cols).write.mode("append").parquet(self.partition_path(table, d))
 
     def replace_dates(self, table: str, df: DataFrame) -> None:
-        """Replace every date present in ``df`` in one job (dynamic partition overwrite).
+        """Replace every date present in ``df`` in one job (dynamic partition overwrite)."""
+        self._write_dates(table, df, "overwrite")
+
+    def append_dates(self, table: str, df: DataFrame) -> None:
+        """Append rows of any dates in one job."""
+        self._write_dates(table, df, "append")
 
-        Rows are rebalanced by date first: small dates get one file, large ones
+    def _write_dates(self, table: str, df: DataFrame, mode: str) -> None:
+        """Rows are rebalanced by date first: small dates get one file, large ones
         are split over tasks by their size.
         """
         cols = [f.name for f in self.SCHEMAS[table].fields]
         (
             df.select(*cols)
             .hint("rebalance", "snapshot_date")
-            .write.mode("overwrite")
+            .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_date")
             .parquet(self.path(table))

@@ -1,6 +1,7 @@
 """Small hand-built snapshot rows for golden and edge-case tests.
 
-All order numbers, items and customers here are made up for the tests.
+The golden cases keep the order numbers, quantities and prices of the documented
+scenarios.  All other order numbers, items and customers are made up for the tests.
 """
 
 from __future__ import annotations
