@@ -113,16 +113,26 @@ def line_deltas(raw: DataFrame, d=None, p=None, threshold=S.SIGNIFICANT_VALUE, r
     return classify(pairs, threshold, repeat_cancellations)
 
 
-def delta_history(raw: DataFrame, threshold=S.SIGNIFICANT_VALUE, repeat_cancellations=True) -> DataFrame:
+def delta_history(raw: DataFrame, threshold=S.SIGNIFICANT_VALUE, repeat_cancellations=True, keep=None) -> DataFrame:
     """line_deltas for every consecutive pair of snapshot dates, in one plan.
 
     Each date is compared with the latest earlier date that has rows; the
-    first date yields nothing.
+    first date yields nothing.  ``keep`` (a predicate on ``snapshot_date``) limits
+    the result to those dates and the scan to them and their previous dates.
     """
-    pairs = snap.pair_lines(raw, snap.snapshot_dates(raw), PAIR_COLUMNS)
+    pairs = history_pairs(raw, PAIR_COLUMNS, keep)
     return classify(pairs.where(F.col("prev_date").isNotNull()), threshold, repeat_cancellations)
 
 
+def history_pairs(raw: DataFrame, columns: list[str], keep=None) -> DataFrame:
+    """The aligned pairs of every date, or of the dates that ``keep`` selects."""
+    if keep is None:
+        return snap.pair_lines(raw, snap.snapshot_dates(raw), columns)
+    table, needed = snap.dates_in_scope(raw, keep)
+    scoped = raw.where(F.col("snapshot_date").isin(*[F.lit(d) for d in needed]))
+    return snap.pair_lines(scoped, table, columns).where(keep)
+
+
 def history_pairs_with_deltas(raw: DataFrame, columns: list[str] | None = None, keep=None) -> DataFrame:
     """All aligned pairs of the history plus their delta columns (notes null if unchanged).
 
@@ -132,13 +142,7 @@ def history_pairs_with_deltas(raw: DataFrame, columns: list[str] | None = None,
     dates and the scan to them and their previous dates.
     """
     columns = list(dict.fromkeys(PAIR_COLUMNS + list(columns or [])))
-    if keep is None:
-        pairs = snap.pair_lines(raw, snap.snapshot_dates(raw), columns)
-    else:
-        table, needed = snap.dates_in_scope(raw, keep)
-        scoped = raw.where(F.col("snapshot_date").isin(*[F.lit(d) for d in needed]))
-        pairs = snap.pair_lines(scoped, table, columns)
-    return with_deltas(pairs)
+    return with_deltas(history_pairs(raw, columns, keep))
 
 
 def with_deltas(pairs: DataFrame) -> DataFrame:
@@ -318,8 +322,14 @@ def annotate_snapshot(raw: DataFrame, d=None, p=None) -> DataFrame:
     first, then new, then canceled; ``Modified`` is never a label.
     """
     d, p = snap.resolve_dates(raw, d, p)
-    cols = [c for c in S.SNAPSHOT_COLUMNS if c not in S.SNAPSHOT_KEY]
-    pairs = snap.pair_two_dates(raw, d, p, cols).where("cur_present")
+    return label_rows(snap.pair_two_dates(raw, d, p, LABELLED_COLUMNS))
+
+
+LABELLED_COLUMNS = [c for c in S.SNAPSHOT_COLUMNS if c not in S.SNAPSHOT_KEY]
+
+
+def label_rows(pairs: DataFrame) -> DataFrame:
+    """The labelled rows of :func:`annotate_snapshot` from pairs with ``LABELLED_COLUMNS``."""
     steady = (
         F.col("prev_present")
         & (F.col("cur_unit_price") == F.col("prev_unit_price"))
@@ -332,8 +342,8 @@ def annotate_snapshot(raw: DataFrame, d=None, p=None) -> DataFrame:
         .when(~F.col("prev_present"), F.lit(S.NEW_LINE))
         .when(F.col("cur_order_status") == S.CANCELED, F.lit(S.DELETED_LINE))
     )
-    return pairs.select(
-        "snapshot_date", *S.LINE_KEY, *[F.col(f"cur_{c}").alias(c) for c in cols], label.alias("notes")
+    return pairs.where("cur_present").select(
+        "snapshot_date", *S.LINE_KEY, *[F.col(f"cur_{c}").alias(c) for c in LABELLED_COLUMNS], label.alias("notes")
     ).select(*S.SNAPSHOT_COLUMNS, "notes")
 
 

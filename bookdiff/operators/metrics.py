@@ -35,15 +35,6 @@ def daily_open_totals(raw: DataFrame) -> DataFrame:
     return rows.groupBy("snapshot_date").agg(F.sum(open_value()).cast(S.TOTAL).alias("open_order_total"))
 
 
-def _with_previous(totals: DataFrame, value: str, prev_name: str, diff_name: str) -> DataFrame:
-    # One row per date: a single-partition window over the short date series.
-    w = Window.orderBy("snapshot_date")
-    prev = F.lag(value).over(w)
-    return totals.withColumn(prev_name, prev.cast(S.TOTAL)).withColumn(
-        diff_name, total_difference(F.col(value), F.col(prev_name))
-    )
-
-
 def day_over_day_totals(raw: DataFrame) -> DataFrame:
     """Each date's open value beside the previous date's value and the difference."""
     w = Window.orderBy("snapshot_date")
@@ -87,16 +78,7 @@ def daily_book(raw: DataFrame, keep=None) -> DataFrame:
     predicate on ``snapshot_date``, limits the series (and the scan) to those
     dates; their class figures are still relative to the previous date.
     """
-    if keep is not None:
-        # Each kept date's previous date is read too, so the previous open
-        # value is available; the rows of those extra dates are dropped.
-        table, needed = snap.dates_in_scope(raw, keep)
-        extra = [F.lit(d) for d in needed]
-        pairs = changes.history_pairs_with_deltas(raw, keep=F.col("snapshot_date").isin(*extra))
-        full = daily_from_pairs(pairs)
-        return full.where(keep)
-    pairs = changes.history_pairs_with_deltas(raw)
-    return daily_from_pairs(pairs)
+    return daily_from_pairs(changes.history_pairs_with_deltas(raw, keep=keep))
 
 
 def daily_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -105,6 +87,10 @@ def daily_from_pairs(pairs: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("cur_present"), open_value("cur_open_qty", "cur_unit_price")))
         .cast(S.TOTAL)
         .alias("today_open_order_total"),
+        # Every line of the date before has a pair, so these are all its rows.
+        F.sum(F.when(F.col("prev_present"), open_value("prev_open_qty", "prev_unit_price")))
+        .cast(S.TOTAL)
+        .alias("yesterday_open_order_total"),
         _class_sum([S.DELETED_LINE]).alias("deleted_total"),
         _class_count([S.DELETED_LINE]).alias("deleted_count"),
         _class_sum(MODIFIED_CLASSES).alias("modified_total"),
@@ -126,7 +112,9 @@ def daily_from_pairs(pairs: DataFrame) -> DataFrame:
         .alias("canceled_part"),
         F.max(F.col("prev_date").isNull()).alias("is_first"),
     )
-    return _with_previous(per_date, "today_open_order_total", "yesterday_open_order_total", "diff_from_yesterday")
+    return per_date.withColumn(
+        "diff_from_yesterday", total_difference(F.col("today_open_order_total"), F.col("yesterday_open_order_total"))
+    )
 
 
 DAILY_METRICS_COLUMNS = [

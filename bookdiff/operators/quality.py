@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.functions.expressions import canonical_status, open_value
+from bookdiff.functions.expressions import canonical_status, open_value, strip_text
 from bookdiff.operators import snapshots as snap
 
 REQUIRED_SNAPSHOT_COLUMNS = [
@@ -41,24 +41,16 @@ def snapshot_validation(raw: DataFrame) -> DataFrame:
 def duplicate_keys(raw: DataFrame) -> DataFrame:
     """Snapshot keys stored more than once, and whether their copies disagree.
 
-    Two partial aggregations: per (key, load) and then per key.  The copies
-    disagree exactly when the smallest and largest row (as a struct of all
-    compared columns) differ, which needs no distinct count.
+    The copies disagree exactly when the smallest and largest row (as a struct of all
+    compared columns) differ, so one aggregation by key is enough.
     """
-    compared = [c for c in S.SNAPSHOT_COLUMNS if c not in S.SNAPSHOT_KEY]
-    row = F.struct(*compared)
-    per_load = raw.groupBy(*S.SNAPSHOT_KEY, "load_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
-    )
-    per_key = per_load.groupBy(*S.SNAPSHOT_KEY).agg(
-        F.sum("_n").cast("bigint").alias("row_count"),
-        F.count(F.lit(1)).cast("bigint").alias("load_count"),
-        F.min("_lo").alias("_lo"),
-        F.max("_hi").alias("_hi"),
-    )
-    return per_key.where(F.col("row_count") > 1).select(
-        *S.SNAPSHOT_KEY, "row_count", "load_count", (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflicting")
+    row = F.struct(*[c for c in S.SNAPSHOT_COLUMNS if c not in S.SNAPSHOT_KEY])
+    per_key = raw.groupBy(*S.SNAPSHOT_KEY).agg(
+        F.count(F.lit(1)).cast("bigint").alias("row_count"),
+        F.size(F.collect_set("load_id")).cast("bigint").alias("load_count"),
+        (~F.min(row).eqNullSafe(F.max(row))).alias("conflicting"),
     )
+    return per_key.where(F.col("row_count") > 1)
 
 
 def late_load_summary(raw: DataFrame) -> DataFrame:
@@ -107,15 +99,21 @@ def ext_price_mismatches(raw: DataFrame) -> DataFrame:
 
 
 def snapshot_lookup(raw: DataFrame, customer_id=None, status=None, inventory_id=None) -> DataFrame:
-    """Resolved history filtered by customer, status (ignoring case and spaces) or item."""
-    rows = snap.resolved_snapshot(raw)
+    """Resolved history filtered by customer, status (ignoring case and spaces) or item.
+
+    A later load can restate a row out of the filter, so all loads of every key with a
+    matching row are resolved, and no others.
+    """
+    wanted = F.lit(True)
     if customer_id is not None:
-        rows = rows.where(F.col("customer_id") == F.lit(customer_id))
+        wanted &= F.col("customer_id") == F.lit(customer_id)
     if inventory_id is not None:
-        rows = rows.where(F.col("inventory_id") == F.lit(inventory_id))
+        wanted &= F.col("inventory_id") == F.lit(inventory_id)
     if status is not None:
-        rows = rows.where(F.lower(F.col("order_status")) == F.lower(F.trim(F.lit(status))))
-    return rows
+        wanted &= F.lower(canonical_status("order_status")) == F.lower(strip_text(F.lit(status)))
+    if (customer_id, status, inventory_id) != (None, None, None):
+        raw = raw.join(raw.where(wanted).select(*S.SNAPSHOT_KEY), S.SNAPSHOT_KEY, "left_semi")
+    return snap.resolved_snapshot(raw).where(wanted)
 
 
 def unmatched_references(

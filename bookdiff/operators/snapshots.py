@@ -85,20 +85,18 @@ def snapshot_dates(raw: DataFrame) -> DataFrame:
 
 
 def dates_in_scope(raw: DataFrame, keep) -> tuple[DataFrame, list]:
-    """The date table restricted to the dates ``keep`` selects, and the dates to read.
-
-    ``keep`` is a predicate on ``snapshot_date``.  Returns the restricted
-    date table (neighbour pointers still refer to the whole history) and the
-    list of dates whose rows are needed: the kept dates and each one's
-    previous date.  The list has one entry per date, so collecting it is
-    bounded by the length of the history; filtering the scan by it prunes
-    every other date before any row is read.
+    """The date table and the dates to read for comparing the dates that ``keep`` selects.
+
+    ``keep`` is a predicate on ``snapshot_date``.  Both hold the kept dates and each
+    one's previous date, so a caller filters its result by ``keep``.  There is one
+    entry per date, so collecting them is bounded by the length of the history;
+    filtering the scan by them prunes every other date before any row is read.
     """
-    dates = snapshot_dates(raw)
-    kept = dates.where(keep).collect()
-    table = raw.sparkSession.createDataFrame(kept, "snapshot_date date, prev_date date, next_date date")
-    needed = sorted({r["snapshot_date"] for r in kept} | {r["prev_date"] for r in kept if r["prev_date"]})
-    return table, needed
+    dates = snapshot_dates(raw).select("*", F.coalesce(keep, F.lit(False)).alias("kept")).collect()
+    needed = {r["snapshot_date"] for r in dates if r["kept"]} | {r["prev_date"] for r in dates if r["kept"]}
+    rows = [tuple(r)[:3] for r in dates if r["snapshot_date"] in needed]
+    table = raw.sparkSession.createDataFrame(rows, "snapshot_date date, prev_date date, next_date date")
+    return table, [r[0] for r in rows]
 
 
 def date_table(spark: SparkSession, rows: list[tuple]) -> DataFrame:

@@ -198,15 +198,19 @@ def run_delta_job(
     run_id = run_id or str(uuid.uuid4())
     start = _now()
     _log_event(lake, run_id, start, None, d, p, 0, "Running", None, 0, replace=replace_log)
+    # The deltas and the labels are both written from one comparison of the dates.
+    pairs = snap.pair_two_dates(rows, d, p, changes.LABELLED_COLUMNS).persist()
     try:
-        deltas = changes.line_deltas(rows, d, p)
+        deltas = changes.classify(pairs)
         obs = Observation(f"delta_rows_{uuid.uuid4().hex}")
         lake.replace_date("deltas", deltas.observe(obs, F.count(F.lit(1)).alias("rows")), d)
         inserted = int(obs.get["rows"])
-        lake.replace_date("labels", changes.annotate_snapshot(rows, d, p), d)
+        lake.replace_date("labels", changes.label_rows(pairs), d)
     except Exception as e:
         _log_event(lake, run_id, start, _now(), d, p, 0, "Failed", str(e)[:MAX_ERROR_LENGTH], 1, replace=False)
         raise
+    finally:
+        pairs.unpersist()
     _log_event(lake, run_id, start, _now(), d, p, inserted, "Success", None, 1, replace=False)
     return lake.read_dates("deltas", [d])
 

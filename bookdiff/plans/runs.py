@@ -127,11 +127,11 @@ def snapshot_archive(spark, tables, cutoff=None, lake_root=None) -> DataFrame:
 
 def delta_csv_export(spark, tables, from_date=None, to_date=None, lake_root=None) -> DataFrame:
     lake = new_lake(spark, lake_root)
-    deltas = changes.delta_history(_raw(spark, tables))
-    if from_date is not None:
-        deltas = deltas.where(F.col("snapshot_date") >= F.lit(dt.date.fromisoformat(str(from_date))))
-    if to_date is not None:
-        deltas = deltas.where(F.col("snapshot_date") <= F.lit(dt.date.fromisoformat(str(to_date))))
+    keep = None
+    if from_date is not None or to_date is not None:
+        first, last = str(from_date or dt.date.min), str(to_date or dt.date.max)
+        keep = F.col("snapshot_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    deltas = changes.delta_history(_raw(spark, tables), keep=keep)
     path = f"{lake.root}/exports/deltas_csv"
     jobs.export_csv(deltas, path)
     return jobs.read_exported_csv(spark, path, S.DELTA)
