@@ -26,6 +26,7 @@ START, END = "<|im_start|>", "<|im_end|>"
 CONTROLS = (START, END, "<|endoftext|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>")
 ESCAPABLE = r"([<\[])(\\*)(" + "|".join(re.escape(c[1:]) for c in CONTROLS) + ")"
 ESCAPED = re.compile(r"([<\[])\\(\\*)(" + "|".join(re.escape(c[1:]) for c in CONTROLS) + ")")
+ROLE_ESCAPE = re.compile(r"\\([n\\])")
 TURN = re.compile(re.escape(START) + r"(.*?)\n(.*?)" + re.escape(END) + "\n", re.S)
 # Bytes assembled at once; the scatter needs eight more for each.
 CHUNK = 4 << 20
@@ -77,7 +78,8 @@ def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 def _assemble(rows: pa.RecordBatch, part: int) -> pa.RecordBatch:
     """One row per conversation of sorted ``rows``, its parts numbered from ``part`` on."""
     n = len(rows)
-    roles = pc.replace_substring(_escaped(rows["role"]), "\n", "\\n")
+    # A role is one line: its line breaks and backslashes are written as \n and \\.
+    roles = pc.replace_substring(pc.replace_substring(_escaped(rows["role"]), "\\", "\\\\"), "\n", "\\n")
     heads = pc.binary_join_element_wise(START, roles, "\n", "")
     # Three segments a turn: header, text, ending.
     sources = [_bytes(heads), _bytes(_escaped(rows["text"])), _bytes(pa.array([f"{END}\n"]))]
@@ -127,7 +129,7 @@ def unescape(text: str) -> str:
 def parse_chat(text: str) -> Iterator[tuple[str, str]]:
     """Role and text of every turn in formatted text."""
     for turn in TURN.finditer(text):
-        yield unescape(turn[1].replace("\\n", "\n")), unescape(turn[2])
+        yield unescape(ROLE_ESCAPE.sub(lambda m: m[1].replace("n", "\n"), turn[1])), unescape(turn[2])
 
 
 DIGEST = (
