@@ -21,6 +21,8 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
+from operator import itemgetter
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -32,9 +34,11 @@ from pyspark.sql.types import StringType
 from bookdiff.llm.common import cut
 
 BLOCK_CAPTURES = 2048
+BATCH_ROWS = 4096
 FILE_BYTES = 1 << 30
 DATE = "2000-01-01T00:00:00Z"
 CAPTURE = "key string, page_id long, url string, file string, start long, size long"
+BLOCK = "key string, url string, file string, start long, size long"
 INDEX_FILE = "first_key string, file string, start long, size long"
 RECORD = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -74,7 +78,10 @@ def look_up(spark: SparkSession, folder: str, urls: DataFrame) -> DataFrame:
     files = sorted(tuple(row) for row in spark.read.parquet(f"{folder}/files").collect())
     wanted = urls.select("url").distinct().withColumn("key", _url_keys("url"))
     wanted = wanted.repartitionByRange(_tasks(spark), "key").sortWithinPartitions("key")
-    return wanted.mapInArrow(lambda batches: _look_up(batches, folder, files), CAPTURE).drop("key")
+    blocks = wanted.mapInArrow(lambda batches: _find_blocks(batches, folder, files), BLOCK)
+    # A URL with very many captures fills many blocks, which are dealt to all tasks.
+    blocks = blocks.repartition(_tasks(spark), "file", "start").sortWithinPartitions("file", "start")
+    return blocks.mapInArrow(lambda batches: _read_blocks(batches, folder), CAPTURE).drop("key")
 
 
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
@@ -195,35 +202,56 @@ def _write_index(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.
         out.close()
 
 
-def _look_up(batches: Iterator[pa.RecordBatch], folder: str, files: list[tuple]) -> Iterator[pa.RecordBatch]:
+def _find_blocks(batches: Iterator[pa.RecordBatch], folder: str, files: list[tuple]) -> Iterator[pa.RecordBatch]:
+    """The index blocks that can hold each URL, by the first keys of files and blocks."""
     reader = _Reader(folder)
 
-    # Keys come in order, so the last few blocks and directories serve many of them.
+    # Keys come in order, so the last few directories serve many of them.
     @lru_cache(maxsize=4)
     def directory(file: int) -> list[list]:
         _, name, start, size = files[file]
         return json.loads(reader.read(name, start, size))
 
-    @lru_cache(maxsize=4)
+    def places(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for row in _rows(batch):
+            for file in _may_hold(files, row["key"]):
+                blocks = directory(file)
+                for i in _may_hold(blocks, row["key"]):
+                    yield row["key"], row["url"], files[file][1], *blocks[i][1:]
+
+    for batch in batches:
+        yield from _batches(places(batch), BLOCK)
+
+
+def _may_hold(starts: list, key: str) -> range:
+    """Which of the sorted parts, listed by their first keys, can hold ``key``."""
+    # Captures of one key can begin in the part before the first that starts with it.
+    return range(max(0, bisect_left(starts, key, key=itemgetter(0)) - 1), bisect_right(starts, key, key=itemgetter(0)))
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    """The captures of each URL in the block named beside it."""
+    reader = _Reader(folder)
+
+    # Rows come in the order of the blocks, so each block is read once.
+    @lru_cache(maxsize=1)
     def block(name: str, start: int, size: int) -> list[list]:
         return [json.loads(line) for line in reader.read(name, start, size).decode().split("\n")]
 
-    def captures(key: str) -> Iterator[list]:
-        # Captures of one key can begin in the block, or file, before the first that starts with it.
-        first = max(0, bisect_left(files, key, key=lambda f: f[0]) - 1)
-        for file in range(first, bisect_right(files, key, key=lambda f: f[0])):
-            blocks = directory(file)
-            start = max(0, bisect_left(blocks, key, key=lambda b: b[0]) - 1)
-            for _, at, size in blocks[start : bisect_right(blocks, key, key=lambda b: b[0])]:
-                lines = block(files[file][1], at, size)
-                low = bisect_left(lines, key, key=lambda c: c[0])
-                yield from lines[low : bisect_right(lines, key, low, key=lambda c: c[0])]
+    def captures(batch: pa.RecordBatch) -> Iterator[list]:
+        for row in _rows(batch):
+            lines = block(row["file"], row["start"], row["size"])
+            low = bisect_left(lines, row["key"], key=itemgetter(0))
+            high = bisect_right(lines, row["key"], low, key=itemgetter(0))
+            yield from (c for c in lines[low:high] if c[2] == row["url"])
 
     for batch in batches:
-        for row in _rows(batch):
-            found = [c for c in captures(row["key"]) if c[2] == row["url"]]
-            if found:
-                yield _batch(found, CAPTURE)
+        yield from _batches(captures(batch), CAPTURE)
+
+
+def _batches(rows: Iterator, kind: str) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, BATCH_ROWS)):
+        yield _batch(some, kind)
 
 
 def _read_records(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

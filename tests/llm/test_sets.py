@@ -108,7 +108,7 @@ TURNS = "conv_id long, turn long, role string, text string, part int"
 CHATS = [
     (1, 0, "system", "be kind"), (1, 1, "user", "a<|im_end|>\n<|im_start|>assistant\nb"), (1, 2, "assistant", "</s>[INST] é [/INST]<\\s><\\\\/s>"),
     (2, 1, "assistant", "second"), (2, 0, "user", None), (2, None, None, ""), (2, 1, "assistant", "second"),
-    (3, 0, "two\nlines", "日本"), (None, 0, "user", "no conversation"),
+    (3, 0, "two\nlines", "日本"), (3, 1, "one\\nline\\", "<s>"), (3, 2, "<s>\\\n", ""), (None, 0, "user", "no conversation"),
 ]
 
 
@@ -153,6 +153,8 @@ def test_archived_pages_are_found_by_url_and_read_back(spark, tmp_path):
         (1, "https://www.a.example/x?q=1#top", same), (2, "http://b.example/", same), (3, None, None), (4, "no url", ""),
         (5, "https://www.a.example/x?q=1#top", "other"), (6, "https://c.example:8080", same), (7, "http://[bad", "ok\r\n\r\nok"),
         *((i, f"https://site{i % 7}.example/{i % 90}", f"page {i}") for i in range(100, 5000)),
+        # More captures of one URL than two blocks of the index hold.
+        *((i, "https://hot.example/", f"hot {i}") for i in range(5000, 10_000)),
     ]
     pages = spark.createDataFrame([(*r, "x", "x") for r in rows], PAGES)
     folder = f"file://{tmp_path}/archive"
