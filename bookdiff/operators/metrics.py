@@ -70,6 +70,21 @@ def daily_new(delta: DataFrame) -> DataFrame:
     return _daily_class_totals(delta, [S.NEW_LINE])
 
 
+def _daily_classes() -> list[Column]:
+    """Value and count of the deleted, modified and new lines of a group."""
+    classes = {"deleted": [S.DELETED_LINE], "modified": MODIFIED_CLASSES, "new_order": [S.NEW_LINE]}
+    return [
+        part.alias(f"{name}_{figure}")
+        for name, notes in classes.items()
+        for figure, part in (("total", _class_sum(notes)), ("count", _class_count(notes)))
+    ]
+
+
+def daily_class_totals(delta: DataFrame) -> DataFrame:
+    """Per date: value and count of its deleted, modified and new lines, in one pass."""
+    return delta.groupBy("snapshot_date").agg(*_daily_classes())
+
+
 def daily_book(raw: DataFrame, keep=None) -> DataFrame:
     """Per date: open value, previous value, and every class's value and count.
 
@@ -91,12 +106,7 @@ def daily_from_pairs(pairs: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("prev_present"), open_value("prev_open_qty", "prev_unit_price")))
         .cast(S.TOTAL)
         .alias("yesterday_open_order_total"),
-        _class_sum([S.DELETED_LINE]).alias("deleted_total"),
-        _class_count([S.DELETED_LINE]).alias("deleted_count"),
-        _class_sum(MODIFIED_CLASSES).alias("modified_total"),
-        _class_count(MODIFIED_CLASSES).alias("modified_count"),
-        _class_sum([S.NEW_LINE]).alias("new_order_total"),
-        _class_count([S.NEW_LINE]).alias("new_order_count"),
+        *_daily_classes(),
         _class_sum([S.FULFILLED_COMPLETE, S.FULFILLED_PARTIAL]).alias("fulfilled_total"),
         F.coalesce(F.sum("delta_ext_price"), F.lit(0)).cast(S.WIDE_TOTAL).alias("reconstructed_delta"),
         F.coalesce(

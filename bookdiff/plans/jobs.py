@@ -333,15 +333,7 @@ def update_metrics(lake: Lake, dates) -> DataFrame:
     )
     wanted = spark.createDataFrame(pairs, "snapshot_date date, prev_date date")
     deltas = lake.read_dates("deltas", [x for x, _ in pairs])
-    per_class = metrics.daily_deleted(deltas).select(
-        "snapshot_date", F.col("total").alias("deleted_total"), F.col("line_count").alias("deleted_count")
-    )
-    mod = metrics.daily_modified(deltas).select(
-        "snapshot_date", F.col("total").alias("modified_total"), F.col("line_count").alias("modified_count")
-    )
-    new = metrics.daily_new(deltas).select(
-        "snapshot_date", F.col("total").alias("new_order_total"), F.col("line_count").alias("new_order_count")
-    )
+    per_class = metrics.daily_class_totals(deltas)
     t_cur = totals.select("snapshot_date", F.col("total").alias("today_open_order_total"))
     t_prev = totals.select(F.col("snapshot_date").alias("prev_date"), F.col("total").alias("yesterday_open_order_total"))
     zero = F.lit(0)
@@ -349,8 +341,6 @@ def update_metrics(lake: Lake, dates) -> DataFrame:
         wanted.join(t_cur, "snapshot_date", "left")
         .join(t_prev, "prev_date", "left")
         .join(per_class, "snapshot_date", "left")
-        .join(mod, "snapshot_date", "left")
-        .join(new, "snapshot_date", "left")
         .select(
             "snapshot_date",
             "today_open_order_total",

@@ -2,13 +2,15 @@
 
 Each ``<query>.sql`` beside this module states in plain SQL (DuckDB
 dialect, with the input tables as views under their own names) what the
-query of the same name in :mod:`bookdiff.plans.book` returns with its
-default parameters.  ``@snapshot_ctes`` stands for the shared CTEs in
+query of the same name in :mod:`bookdiff.plans.book` or
+:mod:`bookdiff.plans.runs` returns with its default parameters.  ``@name``
+stands for the text of ``name.sql``, such as the shared CTEs in
 ``snapshot_ctes.sql``.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 HERE = Path(__file__).parent
@@ -25,10 +27,8 @@ STORED_AS = {
 
 
 def reference_sql(name: str) -> str:
-    text = (HERE / f"{name}.sql").read_text()
-    if "@snapshot_ctes" in text:
-        text = text.replace("@snapshot_ctes", (HERE / f"{SHARED}.sql").read_text().strip())
-    return text
+    text = (HERE / f"{name}.sql").read_text().strip()
+    return re.sub(r"@(\w+)", lambda used: reference_sql(used[1]), text)
 
 
 def reference_queries() -> dict[str, str]:
