@@ -58,7 +58,10 @@ def find_plain(text: str) -> list[Span]:
 
 
 def find_disguised(text: str, plain: list[Span]) -> list[Span]:
-    """What only shows once disguises are undone, without what overlaps ``plain`` of the same kind."""
+    """What only shows once disguises are undone, without what lies inside ``plain`` of the same kind.
+
+    A find that reaches further stays, as the undisguised one is only a part of it.
+    """
     clear, places = undisguise(text)
     if clear == text:
         return []
@@ -72,7 +75,7 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     found = []
     for a, b, kind in find_plain(clear):
         start, end = source(a, False), source(b, True)
-        if not _overlaps(taken[kind], start, end):
+        if not _covered(taken[kind], start, end):
             found.append((start, end, kind))
     return found
 
@@ -168,13 +171,14 @@ def _phones(text: str) -> Iterator[Span]:
                 yield *m.span(), "phone"
 
 
-def _overlaps(spans: list[tuple[int, int]], start: int, end: int) -> bool:
-    i = bisect_right(spans, (end, 0))
-    return i > 0 and spans[i - 1][1] > start
+def _covered(spans: list[tuple[int, int]], start: int, end: int) -> bool:
+    """Whether one of the spans, which are in order and apart, holds all from ``start`` to ``end``."""
+    i = bisect_right(spans, start, key=lambda s: s[0])
+    return i > 0 and spans[i - 1][1] >= end
 
 
 def _sorted(spans: list[Span]) -> list[Span]:
-    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
+    return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 
 SPAN = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
@@ -184,7 +188,8 @@ def find(text: Column | str) -> Column:
     """All spans of each whole text by start, then kind; code points, end exclusive.
 
     Empty for null and empty texts. ``disguised`` marks those found only after
-    undoing disguises. Spans of different kinds may overlap.
+    undoing disguises. Spans of different kinds may overlap, and a disguised span
+    may hold an undisguised one of its kind that is a part of it.
     """
 
     @F.arrow_udf(SPAN)

@@ -97,6 +97,24 @@ def test_disguised_personal_data_is_found_at_its_source(text, kind, source):
     assert found == ([(kind, source or text)] if kind else [])
 
 
+# Made up for the test: identifiers of which a part is undisguised and looks whole.
+PARTLY_DISGUISED = [
+    ("jоhn.smith@mail.example.com", "email", "hn.smith@mail.example.com"),
+    ("john@mail.exаmple.com", "email", "john@mail.ex"),
+    ("ann [dot] lee@mail.example.com", "email", "lee@mail.example.com"),
+    ("+49 30 1234567 eight nine", "phone", "+49 30 1234567"),
+]
+
+
+def test_partly_disguised_personal_data_is_found_and_redacted_whole(spark):
+    texts = spark.createDataFrame([(f"ask {whole}, please",) for whole, _, _ in PARTLY_DISGUISED], "text string")
+    rows = texts.select("text", personal_data.find("text").alias("spans"), personal_data.redact("text").alias("clear")).collect()
+    for row, (whole, kind, part) in zip(rows, PARTLY_DISGUISED):
+        found = {(s["kind"], row["text"][s["start"] : s["end"]], s["disguised"]) for s in row["spans"]}
+        assert found == {(kind, whole, True), (kind, part, False)}
+        assert row["clear"] == f"ask <{kind}>, please"
+
+
 def test_personal_data_of_odd_rows(odd, none):
     assert odd.where(F.size(personal_data.find("text")) > 0).count() == 0
     kept = odd.select("text", personal_data.redact("text").alias("clear")).collect()
