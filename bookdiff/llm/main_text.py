@@ -13,6 +13,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -187,13 +188,23 @@ def extract_text(page: str) -> str:
             links[node] += linked
             node = read.parent[node]
     score = {n: p * (1 - links[n] / size[n]) for n, p in points.items()}
-    # Where the page marks its article, only marked elements compete.
-    marked = [n for n in score if read.tag[n] in MAIN]
-    best = max(marked or score, key=lambda n: (score[n], -n))
+    # A mark counts where it holds half of the page's text or more: teasers of other pages are marked, too.
+    unlinked = [0, *accumulate(len(text) - linked for _, text, linked in read.lines)]
+    whole = [
+        n for n in score if read.tag[n] in MAIN and 2 * (unlinked[read.last[n]] - unlinked[read.first[n]]) >= unlinked[-1]
+    ]
+    best = max(whole or score, key=lambda n: (score[n], -n))
+    # The marked element around each one, itself included.
+    story = [-1]
+    for node, parent in enumerate(read.parent[1:], 1):
+        story.append(node if read.tag[node] in MAIN else story[parent])
+    if story[best] in score:
+        best = story[best]
+    marked = read.tag[best] in MAIN
     kept = [best]
     for node, parent in enumerate(read.parent):
         if parent == read.parent[best] and node not in (0, best) and read.tag[node] in BLOCKS:
-            if node in score and (not marked or node in marked):
+            if node in score and (not marked or read.tag[node] in MAIN):
                 good = score[node] >= 0.2 * score[best]
             else:
                 own = read.lines[read.first[node] : read.last[node]]

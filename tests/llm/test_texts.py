@@ -147,6 +147,18 @@ def test_only_the_article_is_extracted(tag):
     assert main_text.extract_text(PAGE % body) == expected
 
 
+LONG = "One long paragraph, with commas, that tells the story of this page. " * 6
+
+
+@pytest.mark.parametrize("around", ["%s", "<main>%s</main>"])
+def test_marked_teasers_do_not_replace_the_text(around):
+    teasers = "<article><h3><a href=/b>Other</a></h3><p>Another story, in short.</p></article>" * 4
+    body = around % f"<div><p>{LONG}</p><p>{LONG}</p></div><div>{teasers}</div>"
+    assert main_text.extract_text(PAGE % body).startswith(f"{LONG.strip()}\n\n{LONG.strip()}")
+    parts = "".join(f"<article><section><p>{i} {LONG}</p></section></article>" for i in range(4))
+    assert main_text.extract_text(PAGE % (around % parts)).count(LONG.strip()) == 4
+
+
 def test_pages_without_markup_or_text():
     assert main_text.extract_text("") == main_text.extract_text("<nav>a</nav><script>b") == ""
     assert main_text.extract_text("a < b &lt; c") == html.unescape("a < b &lt; c")
