@@ -3,8 +3,8 @@
 Every paragraph passes points to the elements around it, for its length and its
 commas; the nearest gets most. An element's points are discounted by the share of
 its text that is links. The best element and those beside it that score well are
-kept, without what their markup names as menus, notices, adverts, forms, comments
-and the like.
+kept, without what their markup names as menus, notices, adverts, comments and the
+like, and without forms, unless they hold most of the page's text.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ ATTRIBUTES = re.compile(r"""((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
 # Elements whose content is not markup; none of it is text of the page.
 RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-BOILERPLATE = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+BOILERPLATE = {"nav", "footer", "aside", "button", "select", "datalist", "dialog", "menu"}
+# Elements that name the fields of a form.
+CAPTIONS = {"label", "legend"}
 # Elements that end a line of text where they start and end.
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl",
@@ -60,6 +62,7 @@ class _Page:
         self.open, self.blocks = [0], [0]
         self.names: Counter[str] = Counter()
         self.lines: list[tuple[int, str, int]] = []  # element, text, letters in links
+        self.in_form: list[bool] = []  # for each line
         self.text: list[str] = []
         self.linked = 0
 
@@ -75,6 +78,7 @@ class _Page:
             text = " ".join((html.unescape(text) if "&" in text else text).split())
             if text:
                 self.lines.append((self.blocks[-1], text, min(self.linked, len(text))))
+                self.in_form.append(self.names["form"] > 0)
             self.text, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -123,6 +127,8 @@ class _Page:
     def _unwanted(self, tag: str, attributes: str) -> bool:
         if tag in BOILERPLATE or tag == "header" and not (self.names["article"] or self.names["main"]):
             return True
+        if tag in CAPTIONS and self.names["form"]:
+            return True
         if not attributes or tag in MAIN or tag in ("html", "body"):
             return False
         for groups in HINTS.findall(attributes):
@@ -137,6 +143,15 @@ class _Page:
         while len(self.open) > 1:
             self._pop()
         self.last[0] = len(self.lines)
+        self._drop_forms()
+
+    def _drop_forms(self) -> None:
+        """Forms go with all they hold, unless that is most of the text, as where one wraps the whole page."""
+        inside = sum(len(text) - linked for (_, text, linked), form in zip(self.lines, self.in_form) if form)
+        if any(self.in_form) and 2 * inside < sum(len(text) - linked for _, text, linked in self.lines):
+            place = [0, *accumulate(not form for form in self.in_form)]
+            self.first, self.last = [place[i] for i in self.first], [place[i] for i in self.last]
+            self.lines = [line for line, form in zip(self.lines, self.in_form) if not form]
 
 
 def _read(page: str) -> _Page:
@@ -188,11 +203,10 @@ def extract_text(page: str) -> str:
             links[node] += linked
             node = read.parent[node]
     score = {n: p * (1 - links[n] / size[n]) for n, p in points.items()}
-    # A mark counts where it holds half of the page's text or more: teasers of other pages are marked, too.
+    # A mark counts where it holds most of the page's text: teasers of other pages are marked, too.
     unlinked = [0, *accumulate(len(text) - linked for _, text, linked in read.lines)]
-    whole = [
-        n for n in score if read.tag[n] in MAIN and 2 * (unlinked[read.last[n]] - unlinked[read.first[n]]) >= unlinked[-1]
-    ]
+    most = unlinked[-1] // 2 + 1 if unlinked[-1] else 0
+    whole = [n for n in score if read.tag[n] in MAIN and unlinked[read.last[n]] - unlinked[read.first[n]] >= most]
     best = max(whole or score, key=lambda n: (score[n], -n))
     # The marked element around each one, itself included.
     story = [-1]

@@ -159,6 +159,17 @@ def test_marked_teasers_do_not_replace_the_text(around):
     assert main_text.extract_text(PAGE % (around % parts)).count(LONG.strip()) == 4
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_form_around_the_page_keeps_its_text(tag):
+    search = "<div><label for=q>Search for</label><input id=q><select><option>All</select><button>Go</button></div>"
+    text = f"<{tag}><p>{LONG}</p><p>Short end.</p></{tag}>"
+    expected = f"{LONG.strip()}\n\nShort end."
+    assert main_text.extract_text(f"<body><form id=form1>{PAGE % (search + text)}</form>") == expected
+    assert main_text.extract_text(PAGE % f"<form>{search}{text}</form>") == expected
+    halves = f"<form><p>{LONG}</p><p>Short end.</p></form>" * 2
+    assert main_text.extract_text(PAGE % f"<{tag}>{halves}</{tag}>") == f"{expected}\n\n{expected}"
+
+
 def test_pages_without_markup_or_text():
     assert main_text.extract_text("") == main_text.extract_text("<nav>a</nav><script>b") == ""
     assert main_text.extract_text("a < b &lt; c") == html.unescape("a < b &lt; c")
