@@ -2,9 +2,10 @@
 
 Every paragraph passes points to the elements around it, for its length and its
 commas; the nearest gets most. An element's points are discounted by the share of
-its text that is links. The best element and those beside it that score well are
-kept, without what their markup names as menus, notices, adverts, comments and the
-like, and without forms, unless they hold most of the page's text.
+its text that is links. The best element and those beside it that score well or
+hold paragraphs with few links are kept, without what their markup names as menus,
+notices, adverts, comments and the like. Forms go too, unless they hold most of the
+page's text.
 """
 
 from __future__ import annotations
@@ -215,15 +216,20 @@ def extract_text(page: str) -> str:
     if story[best] in score:
         best = story[best]
     marked = read.tag[best] in MAIN
+    # An element around nothing else stands for the best one, so that what lies beside it is seen.
+    while not marked and (above := read.parent[best]) > 0 and above in score and read.tag[above] not in ("body", "html"):
+        if (read.first[above], read.last[above]) != (read.first[best], read.last[best]):
+            break
+        best = above
     kept = [best]
     for node, parent in enumerate(read.parent):
         if parent == read.parent[best] and node not in (0, best) and read.tag[node] in BLOCKS:
-            if node in score and (not marked or read.tag[node] in MAIN):
-                good = score[node] >= 0.2 * score[best]
-            else:
+            good = node in score and (not marked or read.tag[node] in MAIN) and score[node] >= 0.2 * score[best]
+            if not good and not marked:
+                # Paragraphs of the same story belong to it however short they are, unless they are mostly links.
                 own = read.lines[read.first[node] : read.last[node]]
-                letters = sum(len(t) for _, t, _ in own)
-                good = not marked and read.tag[node] in PARAGRAPHS and sum(n for _, _, n in own) <= 0.25 * letters
+                real = any(read.tag[n] in PARAGRAPHS and story[n] == story[best] for n, _, _ in own)
+                good = (real or read.tag[node] in PARAGRAPHS) and sum(n for _, _, n in own) <= 0.25 * sum(len(t) for _, t, _ in own)
             if good:
                 kept.append(node)
     lines = sorted({i for n in kept for i in range(read.first[n], read.last[n])})

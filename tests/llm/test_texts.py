@@ -170,6 +170,15 @@ def test_a_form_around_the_page_keeps_its_text(tag):
     assert main_text.extract_text(PAGE % f"<{tag}>{halves}</{tag}>") == f"{expected}\n\n{expected}"
 
 
+@pytest.mark.parametrize("section", ["<div>%s</div>", "<div><div>%s</div></div>"])
+def test_short_sections_beside_the_text_are_kept(section):
+    lead, end = "A short lead, in one line.", "A closing word."
+    links = "<div><p><a href=/b>Another page</a></p><p><a href=/c>And one more</a></p></div>"
+    parts = [f"<p>{lead}</p>", f"<p>{LONG}</p>" * 5, f"<ul><li>{end}</li></ul>"]
+    body = f"<div>{''.join(section % part for part in parts)}{links}</div>"
+    assert main_text.extract_text(PAGE % body) == "\n\n".join([lead, *[LONG.strip()] * 5, end])
+
+
 def test_pages_without_markup_or_text():
     assert main_text.extract_text("") == main_text.extract_text("<nav>a</nav><script>b") == ""
     assert main_text.extract_text("a < b &lt; c") == html.unescape("a < b &lt; c")
