@@ -18,9 +18,18 @@ from bookdiff.session import checkpoint_root
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in one of the languages known from ``lang``; texts without a letter go."""
+    """Documents with a letter in their text; a missing ``lang`` becomes the language found.
+
+    Raises ValueError if there are such documents but none to learn a language from.
+    """
     model = language.train(docs.where(~held_out("doc_id")))
-    return docs.where(language.identify("text", model).getField("lang") != language.UNKNOWN)
+    if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no language could be learned: no document to learn from has a lang and a text")
+    # As a generated column, so that the filter and the new lang share one pass over the texts.
+    lang = F.explode(F.array(language.identify("text", model).getField("lang")))
+    found = docs.select("*", lang.alias("found_lang"))
+    kept = found.where(F.col("found_lang") != language.UNKNOWN)
+    return kept.withColumn("lang", F.coalesce("lang", "found_lang")).drop("found_lang")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The corpus pipeline: every stage keeps clean documents and whole rows."""
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 
@@ -29,6 +30,17 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, tmp_path):
     assert texts[24] == "mail <email> today please" and texts[3] == clean[3]
 
 
+def test_missing_languages_are_filled_or_reported(spark, tmp_path):
+    english, german = "the cat and the dog sat on the mat", "der Hund und die Katze sitzen auf der Matte"
+    rows = [(i, *(((english, "en"), (german, "de"))[i % 2]), "a", 1) for i in range(40)]
+    rows += [(50, english, None, "a", 1), (51, german, None, "a", 1), (52, german, "en", "a", 1)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_identified(spark, docs, str(tmp_path)).collect()}
+    assert len(kept) == len(rows) and (kept[50], kept[51], kept[52]) == ("en", "de", "en")
+    with pytest.raises(ValueError, match="no language"):
+        corpus_pipeline.keep_identified(spark, docs.where("lang is null"), str(tmp_path))
+
+
 def test_stages_return_the_columns_of_their_input(spark, tmp_path):
     docs = spark.createDataFrame([], COLUMNS)
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
