@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookdiff.llm import archive, bpe, language, main_text, neighbours, passages, personal_data, toxicity
+from bookdiff.llm import archive, bpe, language, main_text, neighbours, passages, personal_data, ranked_search, toxicity, whitening
 from bookdiff.llm.common import held_out, read
 from bookdiff.llm.near_duplicates import near_duplicates
 from bookdiff.session import checkpoint_root
@@ -90,3 +90,14 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     archive.write_archive(pages, folder)
     records = archive.read_records(archive.look_up(spark, folder, pages), folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    return ranked_search.search(read(spark, tables, "documents"), read(spark, tables, "benchmark"), k=50)
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every vector's 32 leading components, uncorrelated and of variance one."""
+    found = whitening.whiten(read(spark, tables, "embeddings"), components=32)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
