@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,13 @@ def bounded_fraction(rows: int, bound: int) -> float:
 def sampled(id_column: str, fraction: float) -> Column:
     """A repeatable sample: the same ids at any partitioning."""
     return F.pmod(F.xxhash64(F.col(id_column), F.lit("sample")), F.lit(1_000_000)) < int(fraction * 1_000_000)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows, written to the shared checkpoint folder.
+
+    Unlike after ``cut``, Spark knows the table's size, so joins broadcast it if it is small enough.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bookdiff.llm import archive, bpe, language, main_text, neighbours, passages, personal_data, ranked_search, toxicity, whitening
 from bookdiff.llm.common import held_out, read
 from bookdiff.llm.near_duplicates import near_duplicates
+from bookdiff.llm.shared_shingles import overlapping_documents
 from bookdiff.session import checkpoint_root
 
 
@@ -97,6 +98,11 @@ def ranked_documents(spark: SparkSession, tables: str) -> DataFrame:
     return ranked_search.search(read(spark, tables, "documents"), read(spark, tables, "benchmark"), k=50)
 
 
+def shingle_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's number of 5-word shingles and its group of documents that share 80 percent of them."""
+    return overlapping_documents(read(spark, tables, "documents"), shingle_words=5, min_percent=80)
+
+
 def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """Every vector's 32 leading components, uncorrelated and of variance one."""
     found = whitening.whiten(read(spark, tables, "embeddings"), components=32)
