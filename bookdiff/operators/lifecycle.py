@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.functions.expressions import month_start
+from bookdiff.functions.expressions import differs, month_start, open_value
 from bookdiff.operators import snapshots as snap
 
 TERMINAL = [S.SHIPPED, S.CANCELED, "Deleted"]
@@ -205,6 +205,24 @@ def credit_hold_episodes(raw: DataFrame) -> DataFrame:
     )
 
 
+def hold_alerts(raw: DataFrame, days: int = 5) -> DataFrame:
+    """Credit-hold episodes that lasted over ``days`` calendar days, each with the first date on which it had.
+
+    ``customer_id`` and ``held_value`` are those of the line on that date.
+    """
+    h = line_history(raw, ["order_status", "customer_id", "open_qty", "unit_price"])
+    w = _line_window()
+    starts = differs(F.lag("order_status").over(w), F.lit(S.CREDIT_HOLD))
+    hold_start = F.last(F.when(starts, F.col("snapshot_date")), ignorenulls=True).over(w)
+    held = F.col("order_status") == S.CREDIT_HOLD
+    late = h.withColumn("hold_start", hold_start).where(held & (F.datediff("snapshot_date", "hold_start") > days))
+    first = F.struct("snapshot_date", "customer_id", open_value().cast(S.TOTAL).alias("held_value"))
+    alerts = late.groupBy(*S.LINE_KEY, "hold_start").agg(F.min_by(first, "snapshot_date").alias("first"))
+    return alerts.select(
+        *S.LINE_KEY, "hold_start", F.col("first.snapshot_date").alias("alert_date"), "first.customer_id", "first.held_value"
+    )
+
+
 def credit_hold_by_customer(episodes: DataFrame) -> DataFrame:
     """Hold frequency and resolution time per customer."""
     per_line = episodes.groupBy("customer_id", *S.LINE_KEY).agg(

@@ -457,15 +457,18 @@ def control_total_streaks(reconciled: DataFrame) -> DataFrame:
     )
 
 
+def latest_reports(control: DataFrame) -> DataFrame:
+    """The reported total per date, unit and customer; a later report corrects an earlier one."""
+    key = ["report_date", "business_unit", "customer_id"]
+    w = Window.partitionBy(*key).orderBy(F.col("reported_at").desc(), F.col("report_id").desc())
+    latest = control.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
+    return latest.select(*key, F.col("reported_open_total").alias("reported_total"))
+
+
 def reconcile_control_totals(raw: DataFrame, control: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Computed open totals per date, unit and customer against reported totals."""
     key = ["business_unit", "customer_id"]
-    w = Window.partitionBy("report_date", *key).orderBy(F.col("reported_at").desc(), F.col("report_id").desc())
-    reported = (
-        control.withColumn("_rn", F.row_number().over(w))
-        .where("_rn = 1")
-        .select("report_date", *key, F.col("reported_open_total").alias("reported_total"))
-    )
+    reported = latest_reports(control)
     computed = (
         snap.resolved_snapshot(raw)
         .groupBy(F.col("snapshot_date").alias("report_date"), *key)

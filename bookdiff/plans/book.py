@@ -13,7 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.operators import changes, editions, extract, ingest, lifecycle, metrics, quality
+from bookdiff.operators import (
+    changes,
+    controls,
+    editions,
+    estimates,
+    extract,
+    ingest,
+    lifecycle,
+    losses,
+    metrics,
+    quality,
+    seasonal,
+)
 from bookdiff.operators import snapshots as snap
 from bookdiff.sources.tables import read_table
 
@@ -400,3 +412,31 @@ def extract_reconciliation(spark, tables, as_of=LIVE_EXTRACT_DATE):
     live = extract.snapshot_extract(read_table(spark, tables, "so_header"), read_table(spark, tables, "so_line"), as_of)
     files = ingest.snapshot_file_ingest(read_table(spark, tables, "snapshot_feed"))
     return extract.extract_reconciliation(live, files.where(F.col("snapshot_date") == F.lit(as_of).cast("date")))
+
+
+def deletion_reasons(spark, tables):
+    return losses.deletion_reasons(_snap(spark, tables))
+
+
+def replaced_lines(spark, tables):
+    return losses.replaced_lines(_snap(spark, tables))
+
+
+def time_to_ship_estimate(spark, tables):
+    return estimates.time_to_ship_estimate(_snap(spark, tables))
+
+
+def order_book_forecast(spark, tables):
+    return estimates.order_book_forecast(_snap(spark, tables))
+
+
+def control_total_causes(spark, tables, tolerance=0.01):
+    return controls.control_total_causes(_snap(spark, tables), read_table(spark, tables, "control_totals"), tolerance)
+
+
+def credit_limit_check(spark, tables):
+    return controls.credit_limit_check(_snap(spark, tables), read_table(spark, tables, "customer_master"))
+
+
+def weekday_anomalies(spark, tables):
+    return seasonal.weekday_anomalies(_snap(spark, tables))

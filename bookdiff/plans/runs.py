@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.operators import changes, extract, ingest, metrics
+from bookdiff.operators import changes, extract, ingest, metrics, summaries, versions
 from bookdiff.operators import snapshots as snap
 from bookdiff.plans import jobs
 from bookdiff.session import checkpoint_root
+from bookdiff.sources import line_store, lookup_store
 from bookdiff.sources.lake import Lake
 from bookdiff.sources.tables import read_table
 
@@ -169,3 +170,38 @@ def daily_order_cycle(spark, tables, d=None, lake_root=None) -> DataFrame:
     d = jobs._date(d) if d is not None else _first_feed_date_after_history(spark, tables)
     lake = seeded_lake(spark, tables, lake_root, with_history=True)
     return jobs.daily_cycle(lake, read_table(spark, tables, "snapshot_feed"), d)
+
+
+def snapshot_lookup_store(spark, tables, lake_root=None) -> DataFrame:
+    """Store the history for lookups; returns the directory of values that can be looked up."""
+    path = new_lake(spark, lake_root).path("lookup")
+    lookup_store.store_for_lookup(_raw(spark, tables), path)
+    return lookup_store.directory(spark, path)
+
+
+def snapshot_version_archive(spark, tables, lake_root=None) -> DataFrame:
+    """Archive the history as line versions and check that every date can be rebuilt.
+
+    Raises ValueError, naming dates, if one can't; the versions stay for inspection.
+    """
+    raw, path = _raw(spark, tables), new_lake(spark, lake_root).path("versions")
+    versions.line_versions(raw).write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    wrong = versions.differing_dates(stored, raw).orderBy("snapshot_date").collect()  # one row per date at most
+    if wrong:
+        raise ValueError(f"versions under {path} differ from the history on {', '.join(str(r.snapshot_date) for r in wrong)}")
+    return stored
+
+
+def period_change_profile(spark, tables, lake_root=None) -> DataFrame:
+    """Store a summary of every date's changes, and answer all periods from the summaries."""
+    path = new_lake(spark, lake_root).path("change_summaries")
+    summaries.daily_change_summaries(changes.delta_history(_raw(spark, tables))).write.mode("overwrite").parquet(path)
+    return summaries.period_change_profile(spark.read.parquet(path))
+
+
+def stored_line_deltas(spark, tables, buckets=8) -> DataFrame:
+    """The delta history, compared from a table stored by line: no line is shuffled after it is stored."""
+    table = f"snapshots_by_line_{uuid.uuid4().hex}"
+    line_store.store_by_line(_raw(spark, tables), table, buckets)
+    return changes.delta_history(line_store.read_by_line(spark, table))
