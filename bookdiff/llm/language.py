@@ -25,8 +25,6 @@ UNKNOWN = "und"
 PIECE_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 WORD = re.compile(r"[^\W\d_]+")
-# Longest piece, in letters, that a model uses.
-LONGEST = 8
 # The part of every piece's probability that all languages have in common.
 SHARED = 0.01
 # Letters in no piece: probability per letter, the same in every language.
@@ -106,7 +104,7 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.R
         (lang, pieces.id_to_piece(int(i)), int(counts[i]))
         for lang, counts in totals.items()
         for i in np.flatnonzero(counts)
-        if not pieces.is_byte(int(i)) and not pieces.is_unknown(int(i)) and len(pieces.id_to_piece(int(i))) <= LONGEST
+        if not pieces.is_byte(int(i)) and not pieces.is_unknown(int(i))
     ]
     yield pa.RecordBatch.from_pylist(
         [dict(zip(("lang", "piece", "n"), row)) for row in rows],
@@ -158,6 +156,7 @@ class Scorer:
                 slot = (slot + 1) % len(self.keys)
             self.keys[slot], self.rows[slot] = key, row
         self.chances = model.chances if len(keys) else None
+        self.longest = max(map(len, model.pieces), default=1)
         self.numbers, self.logs = _Numbers(), np.empty((0, len(self.languages)))
 
     def identify(self, texts: list[str]) -> list[tuple[str, float]]:
@@ -196,18 +195,18 @@ class Scorer:
     def _forward(self, letters: np.ndarray) -> np.ndarray:
         """Sum over segmentations, one letter at a time for all words; scaled so as not to vanish."""
         n, length = letters.shape
-        ahead = [np.ones((n, len(self.languages)))]  # of the last LONGEST positions
+        ahead = [np.ones((n, len(self.languages)))]  # of the last places that a piece can start at
         scale = np.zeros((n, 1))
         for end in range(1, length + 1):
             total = ahead[-1] * STRANGE
             key = np.zeros(n, np.uint64)
-            for start in range(end - 1, max(-1, end - 1 - LONGEST), -1):
+            for start in range(end - 1, max(-1, end - 1 - self.longest), -1):
                 key = _extend(key, letters[:, start])
                 hit, rows = self._find(key)
                 total[hit] += ahead[start - end][hit] * self.chances[rows]
             peak = total.max(1, keepdims=True)
             scale += np.log(peak)
-            ahead = [a / peak for a in ahead[1 - LONGEST :]] + [total / peak]
+            ahead = [a / peak for a in [*ahead, total][-self.longest :]]
         return np.log(ahead[-1]) + scale
 
     def _slot(self, key):

@@ -21,10 +21,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OPENING = re.compile(r"<(?:(/?)([a-zA-Z][^\s/>]*)|!--|[!?/])")
-# The rest of a tag; a ">" inside quotes does not end it.
-ATTRIBUTES = re.compile(r"""((?:[^>"']|"[^"]*"|'[^']*')*+)>""")
+# The rest of a tag. A ">" inside a quoted value does not end it; a quote opens a value only after "=".
+ATTRIBUTES = re.compile(r"""((?:[^>=]|=\s*(?:"[^"]*"|'[^']*')|=)*+)>""")
 # Elements whose content is not markup; none of it is text of the page.
-RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object"}
+RAW = {"script", "style", "title", "textarea", "iframe"}
+# Elements that hold no text of the page, up to their end if they have one.
+SKIPPED = {"noscript", "template", "object"}
+DRAWINGS = {"svg", "math"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 BOILERPLATE = {"nav", "footer", "aside", "button", "select", "datalist", "dialog", "menu"}
 # Elements that name the fields of a form.
@@ -49,6 +52,7 @@ UNWANTED = {
 HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|\Z)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+READERS = {"comment", "commentlist", "comments", "disqus", "respond"}
 # How many elements around a paragraph get points.
 REACH = 5
 
@@ -64,6 +68,8 @@ class _Page:
         self.names: Counter[str] = Counter()
         self.lines: list[tuple[int, str, int]] = []  # element, text, letters in links
         self.in_form: list[bool] = []  # for each line
+        self.doubtful: list[tuple[int, bool]] = []  # elements with an unwanted name, and whether it is that of comments
+        self.endless: set[str] = set()
         self.text: list[str] = []
         self.linked = 0
 
@@ -84,19 +90,25 @@ class _Page:
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
+            # A block ends an open drawing.
+            while self.names["svg"] or self.names["math"]:
+                self._pop()
             self.end_line()
             self._close_implied(tag)
         elif tag == "br":
             self.add(" ")
-        if tag in VOID or attributes.endswith("/") and tag in RAW:
+        if tag in VOID or attributes.endswith("/") and tag in DRAWINGS:
             return
         above = self.open[-1]
         self.tag.append(tag)
         self.parent.append(self.blocks[-1])
         self.first.append(len(self.lines))
         self.last.append(-1)
-        self.dropped.append(self.dropped[above] or self._unwanted(tag, attributes))
+        names = self._unwanted_names(tag, attributes)
+        self.dropped.append(self.dropped[above] or self._unwanted(tag, attributes) or bool(names) and tag not in BLOCKS)
         self.open.append(len(self.tag) - 1)
+        if names and not self.dropped[-1]:
+            self.doubtful.append((self.open[-1], bool(names & READERS)))
         if tag in BLOCKS:
             self.blocks.append(self.open[-1])
         self.names[tag] += 1
@@ -126,58 +138,93 @@ class _Page:
                 self._pop()
 
     def _unwanted(self, tag: str, attributes: str) -> bool:
-        if tag in BOILERPLATE or tag == "header" and not (self.names["article"] or self.names["main"]):
+        if tag in BOILERPLATE or tag in DRAWINGS or tag == "header" and not (self.names["article"] or self.names["main"]):
             return True
         if tag in CAPTIONS and self.names["form"]:
             return True
+        return tag not in MAIN and tag not in ("html", "body") and bool(HIDDEN.search(attributes))
+
+    def _unwanted_names(self, tag: str, attributes: str) -> set[str]:
+        """What the element's class, id and role call it besides the article."""
         if not attributes or tag in MAIN or tag in ("html", "body"):
-            return False
+            return set()
+        found = set()
         for groups in HINTS.findall(attributes):
-            words = [w.lower() for w in NAME.findall("".join(groups))]
-            # "with-sidebar" and the like describe what an element holds besides.
-            if any(w in UNWANTED and before not in ("with", "has", "no") for before, w in zip(["", *words], words)):
-                return True
-        return bool(HIDDEN.search(attributes))
+            for name in "".join(groups).split():
+                words = [w.lower() for w in NAME.findall(name)]
+                for before, word in zip(["", *words], words):
+                    # "with-sidebar" and the like describe what an element holds besides, "text-widget" any part of a page.
+                    if word in UNWANTED and before not in ("with", "has", "no") and not (word == "widget" and before):
+                        found.add(word)
+        return found
 
     def finish(self) -> None:
         self.end_line()
         while len(self.open) > 1:
             self._pop()
         self.last[0] = len(self.lines)
-        self._drop_forms()
+        self._drop(self._doubtful_lines())
+        # Forms go with all they hold, unless that is most of the text, as where one wraps the whole page.
+        sizes = self._unlinked()
+        if 2 * sum(size for size, form in zip(sizes, self.in_form) if form) < sum(sizes):
+            self._drop(self.in_form)
+
+    def _unlinked(self) -> list[int]:
+        return [len(text) - linked for _, text, linked in self.lines]
+
+    def _doubtful_lines(self) -> list[bool]:
+        """Which lines lie in elements whose names tell them apart from the article.
+
+        A name can mislead, so an element that holds most of the text left stays, or nearly
+        all of it if a marked article lies elsewhere. That of comments does only if it
+        holds the page's heading or nothing comes before it.
+        """
+        size = [0, *accumulate(self._unlinked())]
+        headings = [self.first[n] for n, tag in enumerate(self.tag) if tag == "h1"]
+        marked = [(self.first[n], self.last[n]) for n, tag in enumerate(self.tag) if tag in MAIN and size[self.last[n]] > size[self.first[n]]]
+        dropped = [False] * len(self.lines)
+        left = size[-1]
+        # From small to large, so that the parts of an element are settled before it is.
+        for node, readers in sorted(self.doubtful, key=lambda d: (size[self.last[d[0]]] - size[self.first[d[0]]], -d[0])):
+            first, last = self.first[node], self.last[node]
+            inside = sum(size[i + 1] - size[i] for i in range(first, last) if not dropped[i])
+            before = any(size[i + 1] > size[i] and not dropped[i] for i in range(first))
+            elsewhere = any(b <= first or a >= last for a, b in marked)
+            if inside < (0.9 if elsewhere else 0.5) * left or readers and before and not any(first <= h < last for h in headings):
+                dropped[first:last] = [True] * (last - first)
+                left -= inside
+        return dropped
 
-    def _drop_forms(self) -> None:
-        """Forms go with all they hold, unless that is most of the text, as where one wraps the whole page."""
-        inside = sum(len(text) - linked for (_, text, linked), form in zip(self.lines, self.in_form) if form)
-        if any(self.in_form) and 2 * inside < sum(len(text) - linked for _, text, linked in self.lines):
-            place = [0, *accumulate(not form for form in self.in_form)]
+    def _drop(self, lines: list[bool]) -> None:
+        if any(lines):
+            place = [0, *accumulate(not gone for gone in lines)]
             self.first, self.last = [place[i] for i in self.first], [place[i] for i in self.last]
-            self.lines = [line for line, form in zip(self.lines, self.in_form) if not form]
+            self.lines = [line for line, gone in zip(self.lines, lines) if not gone]
+            self.in_form = [form for form, gone in zip(self.in_form, lines) if not gone]
 
 
 def _read(page: str) -> _Page:
-    read, at, quotes = _Page(), 0, True
+    read, at = _Page(), 0
     while m := OPENING.search(page, at):
         read.add(page[at : m.start()])
         if not (tag := (m[2] or "").lower()):
             end = page.find(*(("-->", m.end()) if m[0] == "<!--" else (">", m.end())))
             at = len(page) if end < 0 else end + (3 if m[0] == "<!--" else 1)
             continue
-        rest = ATTRIBUTES.match(page, m.end()) if quotes else None
-        if not rest:
-            # A quote is never closed: from here on, any ">" ends a tag.
-            quotes = False
-            if (end := page.find(">", m.end())) < 0:
-                at = len(page)
-                break
-            attributes, at = page[m.end() : end], end + 1
-        else:
-            attributes, at = rest[1], rest.end()
+        if not (rest := ATTRIBUTES.match(page, m.end())):
+            at = len(page)
+            break
+        attributes, at = rest[1], rest.end()
         if m[1]:
             read.end(tag)
-        elif tag in RAW and not attributes.endswith("/"):
+        elif tag in RAW or tag in SKIPPED and tag not in read.endless:
             stop = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, at)
-            at = stop.end() if stop else len(page)
+            if stop:
+                at = stop.end()
+            elif tag in RAW:
+                at = len(page)
+            else:
+                read.endless.add(tag)  # it has no end, so it is not searched for again
         else:
             read.start(tag, attributes)
     read.add(page[at:])
@@ -232,6 +279,11 @@ def extract_text(page: str) -> str:
                 good = (real or read.tag[node] in PARAGRAPHS) and sum(n for _, _, n in own) <= 0.25 * sum(len(t) for _, t, _ in own)
             if good:
                 kept.append(node)
+    # A layout in rows: other rows may go on with the story in the same kind of column.
+    row = read.parent[best]
+    if not marked and row > 0 and read.tag[row] not in ("body", "html"):
+        rows = {n for n, parent in enumerate(read.parent) if parent == read.parent[row] and n != row and read.tag[n] == read.tag[row]}
+        kept += [n for n in score if read.parent[n] in rows and read.tag[n] == read.tag[best] and score[n] >= 0.2 * score[best]]
     lines = sorted({i for n in kept for i in range(read.first[n], read.last[n])})
     return "\n\n".join(read.lines[i][1] for i in lines)
 

@@ -40,8 +40,9 @@ SPELLED = {
 }
 DIGIT_WORD = "|".join(SPELLED)
 FOREIGN = re.compile(r"[^\x00-ͯḀ-‧‰-⃏]")
-BRACKETED = re.compile(r"\s*(?:\[\s*(at|dot|@|\.)\s*\]|\(\s*(at|dot|@|\.)\s*\)|\{\s*(at|dot|@|\.)\s*\}|<\s*(at|dot)\s*>)\s*", re.I)
+BRACKETED = re.compile(r"\[\s*(at|dot|@|\.)\s*\]|\(\s*(at|dot|@|\.)\s*\)|\{\s*(at|dot|@|\.)\s*\}|<\s*(at|dot)\s*>", re.I)
 PLAIN_AT = re.compile(r"(?<=[a-z0-9])(\s+at\s+)(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({<]\s*(?:dot|\.)))", re.I)
+PLAIN_WORD = re.compile(r"\s(?:at|dot)\s", re.I)
 PLAIN_DOT = re.compile(r"(?<=[a-z0-9])(\s+dot\s+)(?=[a-z0-9])", re.I)
 DIGITS = re.compile(rf"(?:\bplus[\s-]+)?\b(?:{DIGIT_WORD}|[0-9])(?:[\s,-]+(?:{DIGIT_WORD}|[0-9]))+\b", re.I)
 # One spelled digit is rewritten only beside a spelled dot, as in addresses.
@@ -75,6 +76,9 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     found = []
     for a, b, kind in find_plain(clear):
         start, end = source(a, False), source(b, True)
+        # "Open at 9 dot 30" is no address: where plain words stand for the signs, it ends in letters.
+        if kind == "email" and PLAIN_WORD.search(text, start, end) and not clear[clear.rfind(".", a, b) + 1 : b].isalpha():
+            continue
         if not _covered(taken[kind], start, end):
             found.append((start, end, kind))
     return found
@@ -92,7 +96,8 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
         for pattern, sign in ((BRACKETED, None), (PLAIN_AT, "@"), (PLAIN_DOT, ".")):
             for m in pattern.finditer(folded):
                 word = next((g for g in m.groups() if g), "").strip().lower()
-                pieces.append((*m.span(), sign or {"at": "@", "dot": "."}.get(word, word)))
+                start, end = m.span() if sign else _with_spaces(folded, *m.span())
+                pieces.append((start, end, sign or {"at": "@", "dot": "."}.get(word, word)))
         for m in (*DIGITS.finditer(folded), *LONE_DIGIT.finditer(folded)):
             tokens = [t.lower() for t in DIGIT_TOKEN.findall(m[0])]
             if any(t in SPELLED for t in tokens):
@@ -111,6 +116,15 @@ def undisguise(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
     return "".join([*out, folded[at:]]), places
 
 
+def _with_spaces(text: str, start: int, end: int) -> tuple[int, int]:
+    """The same place with the white space around it."""
+    while start and text[start - 1].isspace():
+        start -= 1
+    while end < len(text) and text[end].isspace():
+        end += 1
+    return start, end
+
+
 def _lookalike(sign: str) -> str:
     """The ASCII sign that this one passes for, if it is one sign; else the sign itself."""
     if sign in LOOKALIKES:

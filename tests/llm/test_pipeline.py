@@ -30,11 +30,20 @@ def test_stages_drop_what_they_should_and_nothing_else(spark, tmp_path):
     assert texts[24] == "mail <email> today please" and texts[3] == clean[3]
 
 
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark, tmp_path):
+    texts = [" ".join(f"{w}{i}" for i in range(40)) for w in ("garden", "window", "letter")]
+    rows = [(7, texts[0], "x"), (7, texts[1], "x"), (7, texts[1], "x"), (3, texts[0], "x"), (9, texts[2], "x"), (9, texts[1], "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, fingerprint string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, str(tmp_path))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(3, texts[0]), (7, texts[1]), (9, texts[2])])
+    assert {r.fingerprint for r in kept.collect()} == {"x"}
+
+
 def test_missing_languages_are_filled_or_reported(spark, tmp_path):
     english, german = "the cat and the dog sat on the mat", "der Hund und die Katze sitzen auf der Matte"
     rows = [(i, *(((english, "en"), (german, "de"))[i % 2]), "a", 1) for i in range(40)]
     rows += [(50, english, None, "a", 1), (51, german, None, "a", 1), (52, german, "en", "a", 1)]
-    docs = spark.createDataFrame(rows, COLUMNS)
+    docs = spark.createDataFrame(rows, COLUMNS).withColumnRenamed("source", "found")
     kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.keep_identified(spark, docs, str(tmp_path)).collect()}
     assert len(kept) == len(rows) and (kept[50], kept[51], kept[52]) == ("en", "de", "en")
     with pytest.raises(ValueError, match="no language"):

@@ -123,7 +123,7 @@ def test_personal_data_of_odd_rows(odd, none):
 
 
 def test_long_runs_are_searched_in_linear_time():
-    for text in ("1" * 200_000, "a" * 200_000, "a@" * 50_000, "one " * 50_000, "+1(" * 50_000):
+    for text in ("1" * 200_000, "a" * 200_000, "a@" * 50_000, "one " * 50_000, "+1(" * 50_000, "one" + " " * 1_000_000 + "[", "[at] " + " " * 1_000_000 + "(dot)"):
         personal_data.find_disguised(text, personal_data.find_plain(text))
     for page in ("<" * 200_000, '<a "' * 50_000, "<div>" * 50_000 + "x", "<b>" * 50_000 + "<p>x" * 2000):
         main_text.extract_text(page)
@@ -283,3 +283,58 @@ def test_toxicity_learns_sentences_from_document_labels(spark, odd, none):
     assert len(scores) == len(ODD) and all(0 <= s <= 1 for s in scores)
     untaught = toxicity.train(none, labels)
     assert odd.where(toxicity.score("text", untaught).getField("score") >= 0.5).count() == 0
+
+
+def test_plain_words_make_no_address_of_a_sentence():
+    # Made-up addresses and times.
+    for text in ("We open at 9 dot 30 sharp", "meet at noon dot 5 people came"):
+        assert personal_data.find_disguised(text, personal_data.find_plain(text)) == []
+    assert personal_data.find_disguised("ann at example dot com", [])[0][:2] == (0, 22)
+
+
+@pytest.mark.parametrize("name", ["elementor-widget", "widget-area", "social-science", "comment-enabled post", "share-page"])
+def test_a_misleading_name_around_the_article_keeps_it(name):
+    page = f'<body><nav>Menu</nav><div class="{name}"><p>{LONG}</p><p>Short end.</p><div class="comments"><p>Nice, very nice.</p></div></div></body>'
+    assert main_text.extract_text(page) == f"{LONG.strip()}\n\nShort end."
+
+
+def test_parts_each_in_a_widget_of_their_own():
+    parts = [f"{LONG}{i}" for i in range(6)]
+    page = "".join(f'<div class="elementor-element elementor-widget"><p>{p}</p></div>' for p in parts)
+    assert main_text.extract_text(f"<body><div>{page}</div></body>") == "\n\n".join(parts)
+
+
+def test_a_quote_within_an_unquoted_value_is_no_string():
+    page = f"<body><div><p>{LONG}</p><img alt=Don't src=a><p>It's {LONG}</p><p>{LONG}</p></div></body>"
+    assert main_text.extract_text(page) == "\n\n".join([LONG.strip(), f"It's {LONG}".strip(), LONG.strip()])
+    assert main_text.extract_text('<div><p title="a > b">Text.</p></div>') == "Text."
+
+
+def test_an_open_drawing_ends_at_the_next_block():
+    page = f"<body><div><p>{LONG}</p><svg><path d=x><text>Logo</text><p>{LONG}</p></div></body>"
+    assert main_text.extract_text(page) == f"{LONG.strip()}\n\n{LONG.strip()}"
+
+
+def test_all_rows_of_a_layout_are_read():
+    row = '<div class="row"><div class="text"><p>%s</p></div><div class="side"><a href=x>Elsewhere</a></div></div>'
+    page = f"<body><div>{row % (LONG + 'one')}{row % (LONG + 'two')}</div></body>"
+    assert main_text.extract_text(page) == f"{LONG}one\n\n{LONG}two"
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_articles_among_other_blocks_are_found_whole(seed):
+    """Pages put together from known blocks; those of the article must come out, and nothing else."""
+    rng = random.Random(seed)
+    words = "lorem ipsum dolor sit amet, consectetur elit, sed do eiusmod tempor".split()
+    story = [" ".join(rng.choices(words, k=rng.randint(8, 120))) + "." for _ in range(rng.randint(2, 12))]
+    other = [
+        "<nav><ul><li><a href=/>Home</a></ul></nav>", '<div class="sidebar"><p>About us, and more.</p></div>', "<footer>Imprint</footer>",
+        '<div id="cookie-notice">We use cookies.</div>', "<aside><p>Read this, too.</p></aside>", "<script>var p = '<p>no</p>'</script>",
+        '<div class="comments"><p>First!</p><p>Great, thanks.</p></div>', "<form><label>Mail</label><input></form>",
+    ]
+    body = [f"<{rng.choice(['p', 'p', 'h2', 'blockquote'])}>{text}" for text in story]
+    tag = rng.choice(["article", "main", "div", 'div class="post"'])
+    before, after = (rng.sample(other, rng.randint(0, 5)) for _ in range(2))
+    closed = [f"{b}</{re.match('<([a-z0-9]+)', b)[1]}>" for b in body]
+    page = f"<html><body>{''.join(before)}<{tag}>{''.join(closed)}</{tag.split()[0]}>{''.join(after)}</body></html>"
+    assert main_text.extract_text(page) == "\n\n".join(story)
