@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookdiff.llm import bpe, language, passages, personal_data
-from bookdiff.llm.common import held_out, read
+from bookdiff.llm.common import cut, held_out, read
+from bookdiff.llm.fingerprints import fingerprint
 from bookdiff.llm.near_duplicates import near_duplicates
 from bookdiff.session import checkpoint_root
 
@@ -26,18 +27,29 @@ def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFr
     if not model.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
         raise ValueError("no language could be learned: no document to learn from has a lang and a text")
     # As a generated column, so that the filter and the new lang share one pass over the texts.
-    lang = F.explode(F.array(language.identify("text", model).getField("lang")))
-    found = docs.select("*", lang.alias("found_lang"))
-    kept = found.where(F.col("found_lang") != language.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "found_lang")).drop("found_lang")
+    lang = F.explode(F.array(language.identify("text", model).getField("lang"))).alias("found")
+    kept = docs.select(F.struct("*").alias("doc"), lang).where(F.col("found") != language.UNKNOWN)
+    columns = {c: F.col("doc").getField(c) for c in docs.columns} | {"lang": F.coalesce("doc.lang", "found")}
+    return kept.select(*[column.alias(c) for c, column in columns.items()])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Of near-duplicates the one with the smallest id; rows without an id stay."""
-    groups = near_duplicates(docs.where("doc_id is not null"), shingle_words=3, max_bits=2)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    # Rows that repeat an id are copies of one document.
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """Of near-duplicates the one with the smallest id; rows without an id stay.
+
+    Rows that share an id with different texts are judged each by its own text. Of
+    those that share the text's fingerprint too, the first by text and other columns stays.
+    """
+    groups = cut(near_duplicates(docs.where("doc_id is not null"), shingle_words=3, max_bits=2))
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = groups.where("doc_id = component_id").select("doc_id", "fingerprint").distinct()
+    single = docs.join(kept.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
+
+    text_print = F.lower(F.lpad(F.hex(fingerprint("text", 3)), 16, "0"))
+    several = docs.join(repeated, "doc_id", "left_semi").select("doc_id", text_print.alias("fingerprint"), F.struct("*").alias("doc"))
+    chosen = several.join(kept, ["doc_id", "fingerprint"], "left_semi")
+    order = Window.partitionBy("doc_id", "fingerprint").orderBy("doc.text", F.xxhash64("doc"))
+    first = chosen.withColumn("place", F.row_number().over(order)).where("place = 1").select("doc.*").select(docs.columns)
+    return single.union(first).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
