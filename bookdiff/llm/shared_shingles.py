@@ -19,6 +19,8 @@ then by the texts themselves.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,9 @@ COUNTERS = 1 << 20
 SLICE = 1 << 12
 # Others in each list that every set is compared with first.
 FIRST_COMPARED = 3
-MEASURED = "id long, size int, digest binary, sketch binary, slice int, counts binary"
+# 64-bit words of a set's sketch.
+SKETCH_WORDS = 16
+MEASURED = "id long, size int, digest binary, sketch array<long>, slice int, counts binary"
 
 
 def overlapping_documents(
@@ -70,9 +74,12 @@ def overlapping_documents(
         pairs = some if pairs is None else pairs.union(some)
     several = classed.groupBy("id").agg(F.min("first").alias("a"), F.max("first").alias("b")).where("a != b")
     links = stored(several.select("a", "b").union(several.select("id", "a")).union(several.select("id", "b")))
-    links = _link(_alike(pairs, sets, min_percent), links, single, shingle_words, min_percent)
-    links = _link(_alike(_pairs_across(lists, links, min_percent), sets, min_percent), links, single, shingle_words, min_percent)
+    # Once with the nearest of those first compared; what they leave apart is found in the lists.
+    some = _nearest(_alike(pairs, sets, min_percent).select("*", F.col("a").alias("a_group"), F.col("b").alias("b_group")), 2)
+    links = stored(links.union(_linked(some, single, shingle_words, min_percent)))
     groups = connected_components(links)
+    across = _pairs_across(lists, sets, groups, min_percent)
+    groups = _join_groups(across, links, groups, single, shingle_words, min_percent)
     return classed.join(groups, F.col("first") == F.col("node"), "left").select(
         F.col("id").alias(id_column),
         F.col("size").cast("long").alias("n_shingles"),
@@ -98,7 +105,7 @@ def _counter(values: np.ndarray) -> np.ndarray:
 def _measure(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     """A row per document with its set's size, digest and sketch; last, how often the task met which shingles."""
     counts = np.zeros(COUNTERS, np.int32)
-    schema = pa.schema([("id", pa.int64()), ("size", pa.int32()), ("digest", pa.binary()), ("sketch", pa.binary()), ("slice", pa.int32()), ("counts", pa.binary())])
+    schema = pa.schema([("id", pa.int64()), ("size", pa.int32()), ("digest", pa.binary()), ("sketch", pa.list_(pa.int64())), ("slice", pa.int32()), ("counts", pa.binary())])
     for batch in batches:
         rows = []
         for doc_id, text in zip(batch["id"].to_pylist(), batch["text"]):
@@ -176,82 +183,106 @@ def _pairs_with_one(lists: DataFrame, turn: int, min_percent: int) -> DataFrame:
     return lists.alias("x").join(chosen, "token").where(_can_match("x", "y", min_percent)).select(*_pair("x", "y"))
 
 
-def _pairs_across(lists: DataFrame, links: DataFrame, min_percent: int) -> DataFrame:
-    """Pairs from the same list but different groups.
+def _pairs_across(lists: DataFrame, sets: DataFrame, groups: DataFrame, min_percent: int) -> DataFrame:
+    """Pairs from the same list but different groups that sketches don't rule out, with their ``distance``.
 
     One group of each list is left to be found by the others, so a list that
     is all one group, or nearly so, costs no more than its length.
     """
-    groups = connected_components(links)
     # Positions as shares of the size; on average those of a pair are at most ``late``.
     late = (100 - min_percent) / (100 + min_percent)
     share = F.col("at") / F.col("size")
-    grouped = stored(
-        lists.join(groups, lists.id == groups.node, "left").select(
-            "token", "id", "size", "at", F.coalesce("component", "id").alias("group"), F.floor(2 * share / late).alias("block")
-        )
+    grouped = lists.join(groups, lists.id == groups.node, "left").select(
+        "token", "id", "size", "at", F.coalesce("component", "id").alias("group"), F.floor(2 * share / late).alias("block")
+    )
+    main = grouped.groupBy("token").agg(
+        F.min(F.struct(F.xxhash64("id"), "group")).getField("group").alias("main"), F.min("group").alias("low"), F.max("group").alias("high")
     )
-    main = grouped.groupBy("token").agg(F.min(F.struct(F.xxhash64("id"), "group")).getField("group").alias("main"))
-    others = grouped.join(main, "token").where("`group` != main")
+    mixed = grouped.join(main.where("low != high").select("token", "main"), "token")
+    mixed = stored(mixed.join(sets.select("id", "sketch").dropDuplicates(["id"]), "id"))
     # How late the partner's share may be, its size being within min_percent of this one's.
     ratio = F.when(share < late, 100 / min_percent).otherwise(min_percent / 100)
     latest = F.floor(2 * (late + (late - share) * ratio) / late + 1e-9)
-    others = others.drop("block").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), latest)))
+    others = mixed.where("`group` != main").drop("block").withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), latest)))
     met = others.alias("x").join(
-        grouped.alias("y"),
+        mixed.alias("y"),
         (F.col("x.token") == F.col("y.token"))
         & (F.col("x.block") == F.col("y.block"))
         & (F.col("x.group") != F.col("y.group"))
-        & _can_match("x", "y", min_percent),
+        & _can_match("x", "y", min_percent)
+        & _may_share("x", "y", min_percent),
     )
-    return met.select(*_pair("x", "y"))
+    return stored(met.select(*_pair("x", "y"), _distance("x", "y").alias("distance")).distinct())
 
 
-def sketch(values: np.ndarray) -> bytes:
-    """For each bit, whether an odd number of shingles fall on it; about two bits per shingle.
+def sketch(values: np.ndarray) -> np.ndarray:
+    """For each of 1,024 bits, whether an odd number of shingles fall on it.
 
     The bits in which two sketches differ are at most the shingles in which the sets do.
     """
-    bits = 1 << min(14, max(6, int(2 * len(values)).bit_length()))
+    bits = 64 * SKETCH_WORDS
     counts = np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
-    return np.packbits(counts & 1, bitorder="little").tobytes()
+    return np.packbits(counts & 1, bitorder="little").view(np.int64)
+
 
+def _distance(a: str, b: str) -> Column:
+    """In how many bits the sketches of two aliased rows differ."""
+    words = (F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS))
+    return reduce(add, words)
 
-def sketch_distance(a: bytes, b: bytes) -> int:
-    x, y = int.from_bytes(a, "little"), int.from_bytes(b, "little")
-    size, other = len(a) * 8, len(b) * 8
-    if size < other:
-        x, y, size, other = y, x, other, size
-    while size > other:  # the lower half of the bits plus the upper gives the smaller sketch
-        size //= 2
-        x = (x >> size) ^ (x & ((1 << size) - 1))
-    return (x ^ y).bit_count()
+
+def _may_share(a: str, b: str, min_percent: int) -> Column:
+    """Whether the sketches of two aliased rows leave enough shingles to share."""
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    return (sizes - _distance(a, b)) * (100 + min_percent) >= 2 * min_percent * sizes
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """The distinct pairs ``(a, b)`` whose sketches don't rule them out, with the sketches' ``distance``."""
+    sets = sets.select("id", "size", "sketch")
+    met = pairs.distinct().join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
+    return stored(met.where(_may_share("x", "y", min_percent)).select("a", "b", _distance("x", "y").alias("distance")))
 
-    @F.arrow_udf("int")
-    def distance(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([sketch_distance(x.as_py(), y.as_py()) for x, y in zip(a, b)], pa.int32())
 
-    def end(name: str) -> DataFrame:
-        return sets.select(F.col("id").alias(name), F.col("size").alias(f"{name}_size"), F.col("sketch").alias(f"{name}_sketch"))
+def _join_groups(
+    candidates: DataFrame, links: DataFrame, groups: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int
+) -> DataFrame:
+    """The ``groups`` of ``links``, joined by all true links among ``candidates``.
 
-    sizes = F.col("a_size") + F.col("b_size")
-    measured = pairs.distinct().join(end("a"), "a").join(end("b"), "b").withColumn("distance", distance("a_sketch", "b_sketch"))
-    return stored(measured.where((sizes - F.col("distance")) * (100 + min_percent) >= 2 * min_percent * sizes).select("a", "b", "distance"))
+    Each round compares the texts of every group's nearest candidates beyond the group,
+    then more and more of them, until all candidates lie inside a group or turned out
+    too different.
+    """
+    texts = stored(texts.join(candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id"))
+    nearest = 8
+    while True:
+        for end in ("a", "b"):
+            group = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+            candidates = candidates.join(group, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
+        candidates = stored(candidates.where("a_group != b_group").select("a", "b", "distance", "a_group", "b_group"))
+        if candidates.isEmpty():
+            return groups
+        tried = stored(_nearest(candidates, nearest))
+        found = stored(_linked(tried, texts, shingle_words, min_percent))
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected_components(links)
+        candidates = candidates.join(tried, ["a", "b"], "left_anti").select("a", "b", "distance")
+        nearest *= 8
 
 
-def _link(candidates: DataFrame, links: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
-    """``links`` and as many true ones of ``candidates`` as it takes to connect what they connect.
+def _nearest(candidates: DataFrame, number: int) -> DataFrame:
+    """The pairs that are among the ``number`` nearest of either end's group."""
+    by_group = Window.partitionBy("group").orderBy("distance", "a", "b")
+    ranked = candidates.withColumn("group", F.explode(F.array("a_group", "b_group"))).withColumn("rank", F.row_number().over(by_group))
+    return ranked.where(F.col("rank") <= number).select("a", "b").distinct()
 
-    Each round compares every group's nearest candidates beyond the group, then more
-    and more of them, until all candidates lie inside a group or turned out too different.
-    """
+
+def _linked(pairs: DataFrame, texts: DataFrame, shingle_words: int, min_percent: int) -> DataFrame:
+    """The pairs whose texts share enough shingles."""
 
     @F.arrow_udf("boolean")
-    def linked(a: pa.Array, b: pa.Array) -> pa.Array:
+    def share_enough(a: pa.Array, b: pa.Array) -> pa.Array:
         found = []
         for x, y in zip(a, b):
             x, y = shingles(x.as_py(), shingle_words), shingles(y.as_py(), shingle_words)
@@ -259,28 +290,5 @@ def _link(candidates: DataFrame, links: DataFrame, texts: DataFrame, shingle_wor
             found.append(100 * common >= min_percent * (len(x) + len(y) - common))
         return pa.array(found)
 
-    nearest = 1
-    while True:
-        groups = connected_components(links)
-        for end in ("a", "b"):
-            group = groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
-            candidates = candidates.join(group, end, "left").withColumn(f"{end}_group", F.coalesce(f"{end}_group", end))
-        candidates = stored(candidates.where("a_group != b_group").select("a", "b", "distance", "a_group", "b_group"))
-        by_group = Window.partitionBy("group").orderBy("distance", "a", "b")
-        tried = stored(
-            candidates.withColumn("group", F.explode(F.array("a_group", "b_group")))
-            .withColumn("rank", F.row_number().over(by_group))
-            .where(F.col("rank") <= nearest)
-            .select("a", "b")
-            .distinct()
-        )
-        if tried.isEmpty():
-            return links
-        true = (
-            tried.join(texts.select(F.col("id").alias("a"), F.col("text").alias("a_text")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("b_text")), "b")
-            .where(linked("a_text", "b_text"))
-        )
-        links = stored(links.union(true.select("a", "b")))
-        candidates = candidates.join(tried, ["a", "b"], "left_anti").select("a", "b", "distance")
-        nearest *= 8
+    first, second = (texts.select(F.col("id").alias(end), F.col("text").alias(f"{end}_text")) for end in ("a", "b"))
+    return pairs.join(first, "a").join(second, "b").where(share_enough("a_text", "b_text")).select("a", "b")

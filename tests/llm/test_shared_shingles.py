@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from bookdiff.llm import shared_shingles
-from bookdiff.llm.shared_shingles import overlapping_documents, shingles, sketch, sketch_distance
+from bookdiff.llm.shared_shingles import overlapping_documents, shingles, sketch
 
 
 def plain_shingles(text, size):
@@ -73,7 +73,8 @@ def test_sketches_never_overstate_the_difference():
     for _ in range(200):
         pool = rng.integers(0, 1 << 63, rng.integers(1, 3000)).astype(np.uint64)
         a, b = (np.unique(rng.choice(pool, rng.integers(1, len(pool) + 1))) for _ in range(2))
-        assert sketch_distance(sketch(a), sketch(b)) <= len(np.setxor1d(a, b))
+        differing = np.bitwise_count(sketch(a).view(np.uint64) ^ sketch(b).view(np.uint64)).sum()
+        assert differing <= len(np.setxor1d(a, b))
 
 
 def test_shingles_of_short_texts():
