@@ -42,14 +42,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) ->
     groups = cut(near_duplicates(docs.where("doc_id is not null"), shingle_words=3, max_bits=2))
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
     kept = groups.where("doc_id = component_id").select("doc_id", "fingerprint").distinct()
-    single = docs.join(kept.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
+    unnamed = docs.where("doc_id is null")
+    if repeated.isEmpty():
+        return docs.join(kept, "doc_id", "left_semi").union(unnamed)
 
+    single = docs.join(kept.join(repeated, "doc_id", "left_anti"), "doc_id", "left_semi")
     text_print = F.lower(F.lpad(F.hex(fingerprint("text", 3)), 16, "0"))
-    several = docs.join(repeated, "doc_id", "left_semi").select("doc_id", text_print.alias("fingerprint"), F.struct("*").alias("doc"))
+    several = cut(docs.join(repeated, "doc_id", "left_semi")).select("doc_id", text_print.alias("fingerprint"), F.struct("*").alias("doc"))
     chosen = several.join(kept, ["doc_id", "fingerprint"], "left_semi")
     order = Window.partitionBy("doc_id", "fingerprint").orderBy("doc.text", F.xxhash64("doc"))
     first = chosen.withColumn("place", F.row_number().over(order)).where("place = 1").select("doc.*").select(docs.columns)
-    return single.union(first).union(docs.where("doc_id is null"))
+    return single.union(first).union(unnamed)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
