@@ -4,12 +4,15 @@ Candidates come from the q-gram lemma: an item of m characters that occurs with
 edits shares at least ``m - q + 1 - k * q`` of its q-grams with the place, all
 near one diagonal (place in the text minus place in the item). Shared q-grams are
 counted in bands of diagonals that overlap, so that some band holds them all.
-Bands that reach the bound are verified by an alignment inside the band.
+Bands that reach the bound are verified by an alignment inside the band. Short items
+have shorter q-grams, so that the bound is at least one for items of any length.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +22,8 @@ from pyspark.sql import functions as F
 
 from bookdiff.llm.common import cut
 
-Q = 8
+# Characters of a q-gram: the most that the length of the item and its edits allow.
+GRAM_CHARS = (8, 4, 2, 1)
 MAX_EDITS = 0.1
 # A q-gram at more places of the benchmark than this is counted only for items that need it.
 COMMON = 16
@@ -44,10 +48,10 @@ def find_passages(
 
     ``benchmark`` has ``item_id`` and ``text``. An item occurs where at most
     ``max_edits`` of its characters are inserted, deleted or replaced; upper and
-    lower case and kinds of white space are alike. Short items allow fewer edits,
-    and items of fewer than 8 characters none to be found. Documents without a
-    passage, null and empty texts have no row; repeated documents and items have
-    rows each.
+    lower case and kinds of white space are alike. That holds for items of any length,
+    so leave out those too short to tell anything; null and empty ones occur nowhere.
+    Documents without a passage, null and empty texts have no row; repeated documents
+    and items have rows each.
     """
     found = None
     blocks = _blocks(benchmark, item_chars)
@@ -80,7 +84,7 @@ class _blocks:
     """The benchmark's items in lists of a bounded size, fetched one at a time."""
 
     def __init__(self, benchmark: DataFrame, item_chars: int):
-        self.items = benchmark.where(F.length("text") >= Q).select(F.col("item_id").cast("long"), "text")
+        self.items = benchmark.where(F.length("text") > 0).select(F.col("item_id").cast("long"), "text")
         chars = self.items.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
         self.count = max(1, math.ceil(chars / item_chars))
 
@@ -116,23 +120,48 @@ def matches(text: Column | str, items: list[tuple[int, str]], max_edits: float =
 
 
 class PassageIndex:
-    """The q-grams of all items, by value."""
+    """All items, by the length of their q-grams."""
 
     def __init__(self, items: list[tuple[int, str]], max_edits: float = MAX_EDITS):
+        parts = defaultdict(list)
+        for item in items:
+            size, edits = len(item[1]), int(max_edits * len(item[1]))
+            q = next((q for q in GRAM_CHARS if size - q + 1 - q * edits >= 1), None)
+            if q:
+                parts[q].append(item)
+        self.parts = [_GramIndex(part, max_edits, q) for q, part in parts.items()]
+
+    def search(self, texts: list[str]) -> list[list[tuple[int, int, int, int]]]:
+        """``(item id, start, end, edits)`` of every occurrence, for each text."""
+        found: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
+        folded = [fold(t) for t in texts]
+        codes = _codes("\0".join(folded))
+        starts = np.cumsum([0, *(len(t) + 1 for t in folded)])
+        for part in self.parts:
+            for text, match in part.search(folded, codes, starts):
+                found[text].append(match)
+        return [_distinct(rows) for rows in found]
+
+
+class _GramIndex:
+    """The q-grams of items, by value."""
+
+    def __init__(self, items: list[tuple[int, str]], max_edits: float, q: int):
+        self.q = q
         self.ids = [i for i, _ in items]
         self.texts = [fold(t) for _, t in items]
         sizes = np.array([len(t) for t in self.texts], np.int64)
-        self.edits = np.minimum((max_edits * sizes).astype(np.int64), (sizes - Q) // Q)
-        grams = [_grams(_codes(t)) for t in self.texts]
+        self.edits = (max_edits * sizes).astype(np.int64)
+        grams = [_grams(_codes(t), q) for t in self.texts]
         values = np.concatenate([*grams, np.empty(0, np.uint32)])
         item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
         offset = np.concatenate([*(np.arange(len(g)) for g in grams), np.empty(0, np.int64)])
         _, inverse, counts = np.unique(values, return_inverse=True, return_counts=True)
-        # Each edit spoils at most Q q-grams, so leaving out common ones keeps the bound if enough are left.
+        # Each edit spoils at most q q-grams, so leaving out common ones keeps the bound if enough are left.
         rare = counts[inverse] <= COMMON
-        left = np.bincount(item[rare], minlength=len(items)) - Q * self.edits
+        left = np.bincount(item[rare], minlength=len(items)) - q * self.edits
         enough = left >= 2
-        self.least = np.where(enough, left, sizes - Q + 1 - Q * self.edits)
+        self.least = np.where(enough, left, sizes - q + 1 - q * self.edits)
         kept = rare | ~enough[item]
         order = np.flatnonzero(kept)[np.argsort(values[kept], kind="stable")]
         self.item, self.offset = item[order], offset[order]
@@ -140,20 +169,15 @@ class PassageIndex:
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[self.values >> 12] = True
 
-    def search(self, texts: list[str]) -> list[list[tuple[int, int, int, int]]]:
-        """``(item id, start, end, edits)`` of every occurrence, for each text."""
-        found: list[list[tuple[int, int, int, int]]] = [[] for _ in texts]
-        folded = [fold(t) for t in texts]
-        codes = _codes("\0".join(folded))
-        starts = np.cumsum([0, *(len(t) + 1 for t in folded)])
+    def search(self, texts: list[str], codes: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, tuple[int, int, int, int]]]:
+        """The number of a text and an occurrence in it; ``codes`` are those of all texts, which begin at ``starts``."""
         for text, item, low in self._bands(codes, starts):
-            if m := self._verify(folded[text], item, low - int(starts[text])):
-                found[text].append(m)
-        return [_distinct(rows) for rows in found]
+            if match := self._verify(texts[text], item, low - int(starts[text])):
+                yield text, match
 
     def _bands(self, codes: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int]]:
         """``(text, item, first diagonal)`` of the bands that share enough q-grams."""
-        grams = _grams(codes)
+        grams = _grams(codes, self.q)
         places = np.flatnonzero(self.maybe[grams >> 12])
         if not len(self.values) or not len(places):
             return []
@@ -217,10 +241,10 @@ def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    """A 32-bit value for the Q = 8 characters from each place on, by three doublings."""
+def _grams(codes: np.ndarray, q: int) -> np.ndarray:
+    """A 32-bit value for the ``q`` characters from each place on, by doublings."""
     values, size = codes, 1
-    while size < Q:
+    while size < q:
         if len(values) <= size:
             return np.empty(0, np.uint32)
         values = values[:-size] * np.uint32(pow(FACTOR, size, 1 << 32)) + values[size:]
@@ -230,8 +254,10 @@ def _grams(codes: np.ndarray) -> np.ndarray:
 
 def _distinct(rows: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
     """Of overlapping occurrences of one item, the one with the fewest edits."""
-    kept: dict[int, list[tuple[int, int, int, int]]] = {}
+    kept: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)
     for row in sorted(set(rows), key=lambda r: (r[3], r[1])):
-        if all(row[2] <= k[1] or k[2] <= row[1] for k in kept.get(row[0], [])):
-            kept.setdefault(row[0], []).append(row)
+        own = kept[row[0]]
+        at = bisect(own, row[1], key=lambda r: r[1])
+        if (not at or own[at - 1][2] <= row[1]) and (at == len(own) or row[2] <= own[at][1]):
+            own.insert(at, row)
     return sorted((r for own in kept.values() for r in own), key=lambda r: (r[1], r[2], r[0]))

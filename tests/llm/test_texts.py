@@ -36,7 +36,7 @@ def none(spark):
 
 def test_bpe_tree_equals_encoding_the_whole_text():
     tree = bpe.ByteBpe(bpe.rank_file(), leaf=3)
-    signs = ["a", "s", " ", "\n", "'", "'s", "1", "é", "日", "\t", "!", "ll", "\x1c", "\xa0", "𝒳", "́"]
+    signs = ["a", "s", " ", "\n", "'", "'s", "1", "é", "日", "\t", "!", "ll", "\x1c", "\xa0", "𝒳", "́", ".", "。", "が", "한"]
     rng = random.Random(1)
     for _ in range(3000):
         text = "".join(rng.choice(signs) for _ in range(rng.randrange(40)))
@@ -195,8 +195,7 @@ ITEMS = [(7, "The quick brown fox jumps over the lazy dog while nobody in the ol
 
 def test_passages_are_found_up_to_the_edit_budget():
     index = passages.PassageIndex(ITEMS)
-    item, rng, budget = ITEMS[0][1], random.Random(3), int(passages.PassageIndex(ITEMS).edits[0])
-    assert budget == len(item) // 10
+    item, rng, budget = ITEMS[0][1], random.Random(3), len(ITEMS[0][1]) // 10
     for _ in range(300):
         changed = list(item.upper() if rng.random() < 0.3 else item)
         for _ in range(rng.randint(0, budget)):
@@ -209,7 +208,38 @@ def test_passages_are_found_up_to_the_edit_budget():
 
 def test_parts_of_items_and_other_texts_are_no_passages():
     item = ITEMS[0][1]
-    assert passages.PassageIndex(ITEMS).search([item[:60], item[30:], "", "short", item[::-1]]) == [[]] * 5
+    assert passages.PassageIndex(ITEMS).search([item[:60], item[30:], "", "shor", item[::-1]]) == [[]] * 5
+
+
+def fewest_edits(item, text):
+    """Of all parts of ``text``, how many edits the nearest one is from ``item``; by the full table."""
+    row = [0] * (len(text) + 1)
+    for i, wanted in enumerate(item, 1):
+        above, row = row, [i]
+        for j, found in enumerate(text, 1):
+            row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (wanted != found)))
+    return min(row)
+
+
+@pytest.mark.parametrize("max_edits", [0.1, 0.3])
+def test_items_of_any_length_get_all_their_edits(max_edits):
+    rng, hits = random.Random(8), 0
+    for turn in range(1500):
+        item = "".join(rng.choices("abcdefgh ", k=turn % 40 + 1))
+        budget, changed = int(max_edits * len(item)), list(item)
+        for _ in range(rng.randint(0, budget + 2)):
+            at = rng.randrange(len(changed) + 1)
+            changed[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "x"])
+        text = "".join([*rng.choices("abcxyz", k=rng.randrange(30)), *changed, *rng.choices("xyz", k=rng.randrange(9))])
+        (found,) = passages.PassageIndex([(1, item)], max_edits).search([text])
+        assert bool(found) == (fewest_edits(item, text) <= budget)
+        hits += bool(found)
+    assert 500 < hits < 1450
+
+
+def test_very_frequent_short_items_take_linear_time():
+    (found,) = passages.PassageIndex([(1, "e")]).search(["e " * 100_000])
+    assert len(found) == 100_000
 
 
 def test_passages_of_odd_rows_and_large_benchmarks(spark, odd, none):
