@@ -2,11 +2,11 @@
 
 A text is halved until its parts are short; parts are encoded on their own and
 joined in pairs up the tree. Only tokens near a joint can differ from those of
-the whole text. Before a space or line break that follows a non-space, every
-reading of the split pattern ends a match, whatever stands further left or
-right, so tokens beyond such a place are final. A joint therefore re-encodes the
-window between the nearest such places; where there are none, the window grows to
-the ends of both parts.
+the whole text. Before a space or line break that follows a non-space, and before a
+full stop or the like that follows a letter or digit, every reading of the split
+pattern ends a match, whatever stands further left or right, so tokens beyond such a
+place are final. A joint therefore re-encodes the window between the nearest such
+places; where there are none, the window grows to the ends of both parts.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 # How texts are split before merging: contractions, then runs of letters, digits,
 # other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FINAL = re.compile(r"(?<=\S)[ \n]")
+FINAL = re.compile(r"(?<=\S)[ \n]|(?<=[0-9A-Za-z\u3041-\u3094\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3])[,.:;!?()\u3001\u3002\uff0c\uff01\uff1a\uff1b\uff1f]")
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -38,7 +38,7 @@ def rank_file(folder: str | None = None) -> str:
 class ByteBpe:
     """Encodes and decodes by a file of ``base64(token) rank`` lines. No special tokens."""
 
-    def __init__(self, path: str, leaf: int = 1 << 14):
+    def __init__(self, path: str, leaf: int = 1 << 10):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.leaf = leaf
