@@ -10,6 +10,7 @@ the offending sentences.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -43,23 +44,24 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 20_000,
-    max_pieces: int = 500,
+    max_chance: float = 1e-6,
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "toxic",
 ) -> SentenceModel:
     """Learn from the documents that ``labels`` marks 0 or 1.
 
-    Learns from about ``max_documents`` labelled documents and keeps the
-    ``max_pieces`` pieces most telling of toxic ones. Without a toxic document
-    every sentence scores low.
+    Learns from about ``max_documents`` labelled documents, and from every piece that
+    occurs in toxic ones more often than chance would have it with a probability of
+    ``max_chance``. A document labelled several times counts once for each label.
+    Without a toxic document every sentence scores low.
     """
     marks = labels.where(F.col(label_column).isin(0, 1)).select(
         F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")
     )
     chosen = marks.where(sampled("id", bounded_fraction(marks.count(), max_documents)))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(chosen, "id")
-    pieces = _telling_pieces(rows, max_pieces)
+    pieces = _telling_pieces(rows, max_chance)
     found = (
         rows.mapInArrow(lambda batches: _sentence_pieces(batches, pieces), "toxic int, empty long, sentences array<array<int>>")
         .toArrow()
@@ -68,27 +70,22 @@ def train(
     return _fit(pieces, found)
 
 
-def _telling_pieces(rows: DataFrame, max_pieces: int) -> list[str]:
-    """The pieces whose share among toxic documents most surely exceeds that among others."""
+def _telling_pieces(rows: DataFrame, max_chance: float) -> list[str]:
+    """The pieces whose share of toxic documents exceeds that of all documents by more than chance."""
     totals = rows.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
-    toxic, clean = totals["toxic"] or 0, totals["n"] - (totals["toxic"] or 0)
-    if not toxic:
+    if not totals["toxic"]:
         return []
+    share = totals["toxic"] / totals["n"]
     counts = (
         rows.mapInArrow(_count_pieces, "piece string, in_toxic long, n long")
         .groupBy("piece")
         .agg(F.sum("in_toxic").alias("in_toxic"), F.sum("n").alias("n"))
     )
-    a, b, both = F.col("in_toxic") / toxic, (F.col("n") - F.col("in_toxic")) / max(clean, 1), F.col("n") / totals["n"]
-    surely = (a - b) / F.sqrt(both * (1 - both) * (1 / toxic + 1 / max(clean, 1)) + 1e-12)
-    best = (
-        counts.where((F.col("in_toxic") >= 3) & (a > 2 * b))
-        .select("piece", surely.alias("surely"))
-        .where("surely > 3")
-        .orderBy(F.desc("surely"), "piece")
-        .limit(max_pieces)
-    )
-    return sorted(row["piece"] for row in best.collect())
+    toxic, clean = F.col("in_toxic"), F.col("n") - F.col("in_toxic")
+    # Chernoff's bound on the log of the chance to find as many toxic ones among n documents.
+    surprise = toxic * F.log(toxic / F.col("n") / share) + F.when(clean > 0, clean * F.log(clean / F.col("n") / (1 - share))).otherwise(0)
+    telling = counts.where((toxic > share * F.col("n")) & (surprise >= -math.log(max_chance)))
+    return sorted(row["piece"] for row in telling.select("piece").collect())
 
 
 def _count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
