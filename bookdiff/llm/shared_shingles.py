@@ -36,6 +36,8 @@ COUNTERS = 1 << 20
 SLICE = 1 << 12
 # Others in each list that every set is compared with first.
 FIRST_COMPARED = 3
+# An odd number with well-spread bits: 2**64 divided by the golden ratio.
+MIXER = np.uint64(0x9E3779B97F4A7C15)
 # 64-bit words of a set's sketch.
 SKETCH_WORDS = 16
 MEASURED = "id long, size int, digest binary, sketch array<long>, slice int, counts binary"
@@ -94,8 +96,13 @@ def shingles(text: bytes | None, shingle_words: int) -> np.ndarray:
     if 0 < len(words) < shingle_words:
         words, shingle_words = [b" ".join(words)], 1
     count = max(0, len(words) - shingle_words + 1)
-    joined = map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
-    return np.unique(np.fromiter(map(xxhash.xxh3_64_intdigest, joined), np.uint64, count))
+    # Each word is hashed once; a shingle's value mixes those of its words in their order.
+    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    values = hashed[:count].copy()
+    for i in range(1, shingle_words):
+        values = (values ^ (values >> np.uint64(32))) * MIXER + hashed[i : i + count]
+    values.sort()
+    return values[np.append(True, values[1:] != values[:-1])] if count else values
 
 
 def _counter(values: np.ndarray) -> np.ndarray:
