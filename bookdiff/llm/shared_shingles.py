@@ -164,7 +164,8 @@ def _lists(texts: DataFrame, frequency: np.ndarray, shingle_words: int, min_perc
                 tokens.append(values[order].view(np.int64))
             yield pa.StructArray.from_arrays([pa.array(sizes, pa.int32()), pa.array(tokens, pa.list_(pa.int64()))], ["size", "tokens"])
 
-    found = texts.select("id", first_shingles("text").alias("set"))
+    # Read twice below, so the texts are gone through once.
+    found = stored(texts.select("id", first_shingles("text").alias("set")))
     entries = found.select("id", "set.size", F.posexplode("set.tokens").alias("at", "token"))
     shared = stored(entries.groupBy("token").count().where("count > 1").select("token"))
     return stored(entries.join(shared, "token"))
