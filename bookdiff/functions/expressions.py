@@ -121,11 +121,6 @@ def significance_flag(value_change: Column, status_moved: Column, threshold=S.SI
     return (F.abs(value_change) > F.lit(threshold)) | status_moved
 
 
-def zero_if_missing(c: Column, dtype=S.MONEY) -> Column:
-    """A missing value counted as zero."""
-    return F.coalesce(c, F.lit(0).cast(dtype))
-
-
 def same_month(c: Column | str, as_of) -> Column:
     """The date falls in the calendar month of ``as_of``."""
     return month_start(c) == F.trunc(F.lit(as_of), "month")

@@ -107,10 +107,9 @@ def orphan_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def stamp_as_of(df: DataFrame, as_of=None, name: str = "snapshot_ts") -> DataFrame:
-    """Stamp rows with the run time; the clock is read only when none is given."""
-    value: Column = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
-    return df.withColumn(name, value)
+def run_time(as_of=None) -> Column:
+    """The given time, or else the clock's, which is the same for all rows of a query."""
+    return F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
 
 
 def extract_candidates(headers: DataFrame, lines: DataFrame, as_of, today_only: bool = False) -> DataFrame:
@@ -169,16 +168,16 @@ def snapshot_extract(headers: DataFrame, lines: DataFrame, as_of, today_only: bo
 
 
 def order_extract(
-    headers: DataFrame, lines: DataFrame, customers: DataFrame, items: DataFrame, as_of, today_only=False,
+    headers: DataFrame, lines: DataFrame, customers: DataFrame, items: DataFrame, as_of=None, today_only=False,
     business_unit: str | None = None,
 ) -> DataFrame:
     """The order system's daily extract: every live line with its header, in 24 columns.
 
-    ``as_of`` is the time of the extract, ``today_only`` keeps the orders dated on
+    ``as_of`` is the time of the extract (now, if not given), ``today_only`` keeps the orders dated on
     its day, and ``business_unit`` is one text for all rows.  Values are as stored; a
     customer or item without a master row has a null name.
     """
-    stamp = F.lit(as_of).cast("timestamp_ntz")
+    stamp = run_time(as_of)
     h = headers.where(F.col("order_date") == stamp.cast("date")) if today_only else headers
     h = h.select(
         *ORDER_KEY, "customer_id", "order_date", F.col("request_date").alias("order_request_date"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
-from bookdiff.functions.expressions import month_start, open_value, total_difference, week_start
+from bookdiff.functions.expressions import month_start, open_value, same_month, total_difference, week_start
 from bookdiff.operators import changes
 from bookdiff.operators import snapshots as snap
 
@@ -182,7 +182,7 @@ def deleted_in_month(raw: DataFrame, as_of=None) -> DataFrame:
         as_of = snap.latest_date(raw)
     elif isinstance(as_of, str):
         as_of = dt.date.fromisoformat(as_of)
-    m = daily_book(raw, keep=month_start("snapshot_date") == F.trunc(F.lit(as_of), "month"))
+    m = daily_book(raw, keep=same_month("snapshot_date", as_of))
     return m.agg(F.sum("deleted_total").cast(S.WIDE_TOTAL).alias("deleted_this_month"))
 
 

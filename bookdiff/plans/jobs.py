@@ -103,7 +103,7 @@ def snapshot_extract_load(lake: Lake, headers: DataFrame, lines: DataFrame, as_o
         "loaded_at", F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp_ntz")
     )
     lake.replace_date("snapshots", stored_snapshot_rows(accepted), as_of)
-    return lake.read_dates("snapshots", [as_of]).select(*S.SNAPSHOT_COLUMNS)
+    return snapshot_scan(lake, as_of).select(*S.SNAPSHOT_COLUMNS)
 
 
 def snapshot_file_ingest(lake: Lake, feed: DataFrame, batch: str = "files") -> DataFrame:
@@ -272,7 +272,7 @@ def export_metrics_json(report: DataFrame, path: str) -> None:
 
     The series has one row per date, so it is written as one ordered file.
     """
-    out = metrics.metrics_camel_case(report).orderBy(F.col("snapshotDate").desc())
+    out = metrics.metrics_camel_case(metrics.metrics_newest_first(report))
     out.coalesce(1).write.mode("overwrite").json(path)
 
 

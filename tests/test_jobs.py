@@ -106,7 +106,9 @@ def test_archive_keeps_last_earlier_date_live(spark, lake):
         fx.PREV,
     ]
     assert lake.dates_with_rows("snapshots") == [fx.PREV, fx.CUR]
-    live = lake.read("snapshots").count()
+    live = jobs.snapshot_scan(lake).count()
+    assert jobs.snapshot_scan(lake, fx.PREV).count() + jobs.snapshot_scan(lake, fx.CUR).count() == live
+    assert {r.snapshot_date for r in jobs.snapshot_scan(lake, "2024-10-09").collect()} == set()
     assert live + archived.count() - archived.where(F.col("snapshot_date") == F.lit(fx.PREV)).count() == raw.count()
     rows = archived.count()
     assert jobs.archive_snapshots(lake, fx.CUR).count() == rows

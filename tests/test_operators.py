@@ -80,6 +80,13 @@ def test_order_extract_has_24_columns_and_one_row_per_joined_line(spark, data_di
     assert out.where(~F.col("line_ship_date").eqNullSafe(F.col("ship_date"))).count() == 0
 
 
+def test_order_extract_without_a_time_is_stamped_by_the_clock(spark, data_dir):
+    tables = [read_table(spark, f"{data_dir}/sf0.001", name) for name in ("so_header", "so_line", "customer_master", "item_master")]
+    before = spark.range(1).select(F.localtimestamp()).first()[0]
+    stamps = [r[0] for r in extract.order_extract(*tables).select("snapshot_date").distinct().collect()]
+    assert len(stamps) == 1 and before <= stamps[0] <= before + dt.timedelta(minutes=10)
+
+
 def test_export_columns_are_found_by_heading_and_the_last_row_of_a_key_wins(spark, tmp_path):
     # Made-up export file with renamed headings in another order, and one key twice.
     columns = list(reversed(S.FEED_TEXT_COLUMNS))
