@@ -332,21 +332,51 @@ def dashboard_cube(raw: DataFrame, items: DataFrame) -> DataFrame:
     ``level`` names the dimensions that a row is split by; the others are null.  A null
     value is a group of its own.
     """
-    lines = _owned_lines(raw, ["business_unit", "warehouse_id", "inventory_id"])
+    columns = ["business_unit", "warehouse_id", "inventory_id"]
+    needed = ["snapshot_date", *S.LINE_KEY, "loaded_at", "load_id", *changes.PAIR_COLUMNS, *columns]
+    # An order's lines stay together from here on, so its part of each level is found without another shuffle.
+    lines = _owned_lines(raw.select(*needed).repartition("order_nbr"), columns)
     lines = lines.join(items.select("inventory_id", "item_class"), "inventory_id", "left")
+    figures = {"lines": "bigint", "open_total": S.TOTAL}
+    figures |= {f"{name}_total": S.WIDE_TOTAL for name in ("new", "deleted", "modified", "fulfilled")}
+    # One row per order and combination of values that its lines have.
+    parts = lines.groupBy("snapshot_date", "order_nbr", *DASHBOARD_DIMENSIONS).agg(
+        F.count_if("cur_present").alias("lines"), *_movement_totals()
+    )
     subsets = [[]]
     for name in DASHBOARD_DIMENSIONS:
         subsets += [s + [name] for s in subsets]
-    cube = lines.groupingSets([["snapshot_date", *s] for s in subsets], "snapshot_date", *DASHBOARD_DIMENSIONS).agg(
-        *[F.grouping(c).alias(f"all_{c}") for c in DASHBOARD_DIMENSIONS],
-        F.countDistinct(F.when(F.col("cur_present"), F.col("order_nbr"))).alias("orders"),
-        F.count_if("cur_present").alias("lines"),
-        *_movement_totals(),
+
+    def row(subset: list[str], source, orders: Column, with_figures: bool) -> Column:
+        """A row of the level ``subset``; dimensions outside it are null."""
+        return F.struct(
+            F.lit(",".join(subset) or "total").alias("level"),
+            *[(source[c] if c in subset else F.lit(None).cast("string")).alias(c) for c in DASHBOARD_DIMENSIONS],
+            orders.cast("int").cast("bigint").alias("orders"),
+            *[(source[c] if with_figures else F.lit(None)).cast(kind).alias(c) for c, kind in figures.items()],
+        )
+
+    def total(rows: DataFrame) -> DataFrame:
+        sums = [F.sum(c).cast(kind).alias(c) for c, kind in {"orders": "bigint", **figures}.items()]
+        return rows.groupBy("snapshot_date", "level", *DASHBOARD_DIMENSIONS).agg(*sums)
+
+    def counted_once(subset: list[str]) -> Column:
+        """The order once for each combination of the level's values that a present line has."""
+        return F.array_distinct(F.transform(F.filter("parts", lambda x: x["lines"] > 0), lambda x: row(subset, x, F.lit(1), False)))
+
+    per_order = parts.groupBy("snapshot_date", "order_nbr").agg(
+        F.collect_list(F.struct(*DASHBOARD_DIMENSIONS, *figures)).alias("parts")
     )
-    level = F.concat_ws(",", *[F.when(F.col(f"all_{c}") == 0, F.lit(c)) for c in DASHBOARD_DIMENSIONS])
-    return cube.select(
-        "snapshot_date", F.when(level == "", F.lit("total")).otherwise(level).alias("level"), *DASHBOARD_DIMENSIONS,
-        "orders", "lines", "open_total", "new_total", "deleted_total", "modified_total", "fulfilled_total",
+    own = F.transform("parts", lambda x: row(DASHBOARD_DIMENSIONS, x, x["lines"] > 0, True))
+    coarser = [s for s in subsets if s != DASHBOARD_DIMENSIONS]
+    finest = total(per_order.select("snapshot_date", F.inline(F.concat(own, *[counted_once(s) for s in coarser]))))
+    # The figures of the other levels are sums of the finest one's; orders are already counted on every level.
+    here = {c: F.col(c) for c in [*DASHBOARD_DIMENSIONS, *figures]}
+    same = F.struct("level", *DASHBOARD_DIMENSIONS, "orders", *figures)
+    above = F.array(same, *[row(s, here, F.lit(0), True) for s in coarser])
+    levels = F.when(F.col("level") == ",".join(DASHBOARD_DIMENSIONS), above).otherwise(F.array(same))
+    return total(finest.select("snapshot_date", F.inline(levels))).select(
+        "snapshot_date", "level", *DASHBOARD_DIMENSIONS, "orders", *figures
     )
 
 

@@ -176,3 +176,11 @@ def test_metrics_view_answers_sql(spark):
     metrics.metrics_view(metrics.metrics_report(metrics.daily_metrics(raw)), "golden_metrics")
     row = spark.sql("SELECT deleted_total FROM golden_metrics ORDER BY snapshot_date DESC LIMIT 1").first()
     assert row.deleted_total == Decimal("-239.34")
+
+
+def test_dashboard_levels_are_made_without_copying_every_line(spark):
+    items = spark.createDataFrame([], S.TABLES["item_master"])
+    cube = metrics.dashboard_cube(fx.frame(spark, fx.golden_rows()), items)
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
+    lines = {r.level: r.lines for r in cube.where(F.col("snapshot_date") == F.lit(fx.CUR)).groupBy("level").agg(F.sum("lines").alias("lines")).collect()}
+    assert len(lines) == 8 and len(set(lines.values())) == 1
