@@ -12,11 +12,16 @@ from bookdiff import schemas as S
 from bookdiff.operators import snapshots as snap
 
 
-def store_by_line(raw: DataFrame, table: str, buckets: int) -> None:
+ROWS_PER_BUCKET = 1_000_000
+FEWEST_BUCKETS = 8
+
+
+def store_by_line(raw: DataFrame, table: str, buckets: int | None = None) -> None:
     """Store the resolved history as the catalog table ``table``, replacing it.
 
-    Choose ``buckets`` so that one holds a few hundred megabytes.
+    A bucket is read by one task, so by default their number grows with the rows.
     """
+    buckets = buckets or max(FEWEST_BUCKETS, -(-raw.count() // ROWS_PER_BUCKET))
     rows = snap.resolved_snapshot(raw).repartition(buckets, *S.LINE_KEY)
     rows.write.mode("overwrite").bucketBy(buckets, *S.LINE_KEY).sortBy(*S.LINE_KEY, "snapshot_date").saveAsTable(table)
 

@@ -7,6 +7,7 @@ from bookdiff.operators import changes, versions
 from bookdiff.plans import book, runs
 from bookdiff.sources import line_store, lookup_store
 from bookdiff.sources.tables import read_table
+from tests import fixtures as fx
 from tests.compare import rows_of
 
 
@@ -64,3 +65,11 @@ def test_every_date_is_rebuilt_from_versions(spark, data_dir, tmp_path):
     wrong = {r.snapshot_date: r.history_rows - r.rebuilt_rows for r in versions.differing_dates(stored.where(~lost), raw).collect()}
     dates = {r[0] for r in raw.select("snapshot_date").distinct().collect()}
     assert wrong == {d: 1 for d in dates if one.valid_from <= d < one.valid_to}
+
+
+def test_buckets_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(line_store, "ROWS_PER_BUCKET", 2)
+    raw = fx.frame(spark, [fx.row(fx.CUR, f"SO{i}", 1, 5, 10) for i in range(40)])
+    line_store.store_by_line(raw, "grown_buckets")
+    stored = {r.col_name: r.data_type for r in spark.sql("describe extended grown_buckets").collect()}
+    assert stored["Num Buckets"] == "20" and line_store.read_by_line(spark, "grown_buckets").count() == 40
