@@ -32,6 +32,8 @@ def store_for_lookup(raw: DataFrame, path: str, row_group_bytes: int = ROW_GROUP
             .option("parquet.block.size", row_group_bytes)
             .parquet(f"{path}/by_{column}")
         )
+        # The loads are resolved once; the rest is made from what is stored.
+        rows = raw.sparkSession.read.schema(rows.schema).parquet(f"{path}/by_{column}")
     value_directory(rows).write.mode("overwrite").parquet(f"{path}/directory")
 
 
