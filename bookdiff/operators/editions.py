@@ -18,6 +18,10 @@ from bookdiff.operators import changes, metrics
 from bookdiff.operators import snapshots as snap
 
 
+# Snapshot rows that a task compares.
+ROWS_PER_TASK = 1_000_000
+
+
 class Edition(NamedTuple):
     load_date: dt.date
     snapshot_date: dt.date
@@ -64,8 +68,12 @@ def edition_pairs(raw: DataFrame, wanted: list[Edition]) -> DataFrame:
             F.struct(F.col("prev_date").alias("snapshot_date"), F.lit(False).alias("own")),
         )),
     )
+    dates = [F.lit(d) for d in {e.snapshot_date for e in wanted} | {e.prev_date for e in wanted if e.prev_date}]
+    raw = raw.where(F.col("snapshot_date").isin(*dates)).select("snapshot_date", *S.LINE_KEY, "loaded_at", "load_id", *columns)
+    # Rows are shuffled before they are doubled, over as many tasks as keep each one small.
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, -(-raw.count() // ROWS_PER_TASK))
     rows = (
-        snap.with_canonical_status(raw.select("snapshot_date", *S.LINE_KEY, "loaded_at", "load_id", *columns))
+        snap.with_canonical_status(raw.repartition(tasks, *S.LINE_KEY))
         # Two rows per edition.
         .join(F.broadcast(sides), "snapshot_date")
         .where(F.to_date("loaded_at") <= F.col("load_date"))

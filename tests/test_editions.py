@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bookdiff.operators import changes, editions, metrics
 from bookdiff.plans import jobs, runs
+from tests import fixtures as fx
 from tests.compare import rows_of
 from tests.fixtures import frame, row
 
@@ -76,3 +77,11 @@ def test_restatement_compares_the_metrics_of_the_first_load_day_with_the_final_o
         for name, short in editions.RESTATED.items():
             assert found[d][f"published_{short}"] == then[name]
             assert found[d][f"final_{short}"] == final[d][name]
+
+
+def test_tasks_grow_with_the_rows_and_rows_are_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(editions, "ROWS_PER_TASK", 1)
+    raw = fx.frame(spark, [fx.row(d, f"SO{i}", 1, 5, 10) for d in (fx.PREV, fx.CUR) for i in range(20)])
+    pairs = editions.edition_pairs(raw, [editions.Edition(fx.CUR, fx.CUR, fx.PREV)])
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and ", 40)" in plan
