@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
@@ -23,6 +23,8 @@ from bookdiff.sources.exports import read_export_csv
 from bookdiff.sources.lake import STORED_SNAPSHOT, Lake
 
 MAX_ERROR_LENGTH = 4000
+# Snapshot rows that a backfill compares at once.
+ROWS_AT_ONCE = 20_000_000
 
 
 def _date(d):
@@ -38,15 +40,13 @@ def _now() -> dt.datetime:
 # --- run log ----------------------------------------------------------------
 
 
-def _log_event(lake: Lake, run_id, start, end, d, p, rows, status, error, seq, replace: bool) -> None:
-    values = [run_id, start, end, _date(d), _date(p), rows, status, error, seq]
-    df = lake.spark.range(1).select(
-        *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, S.RUN_LOG.fields)]
-    )
+def _log_events(lake: Lake, events: list[tuple], replace: bool = False) -> None:
+    """Store run events (the columns of ``schemas.RUN_LOG``), one per date."""
+    df = lake.spark.createDataFrame(events, S.RUN_LOG).coalesce(1)
     if replace:
-        lake.replace_date("run_log", df, d)
+        lake.replace_dates("run_log", df, dealt=True)
     else:
-        lake.append_date("run_log", df, d)
+        lake.append_dates("run_log", df, dealt=True)
 
 
 def run_log(lake: Lake) -> DataFrame:
@@ -79,14 +79,14 @@ def store_snapshots(lake: Lake, raw: DataFrame) -> None:
 
     Rows of export files that landed for those dates stay on top of them.
     """
-    rows = stored_snapshot_rows(snap.resolved_snapshot(raw))
+    rows = stored_snapshot_rows(snap.resolved_by_date(raw))
     restated = lake.dates_with_rows("file_rows")
     if not restated:
-        lake.replace_dates("snapshots", rows)
+        lake.replace_dates("snapshots", rows, dealt=True)
         return
     own = F.col("snapshot_date").isin(*[F.lit(d) for d in restated])
-    lake.replace_dates("snapshots", rows.where(~own))
-    lake.replace_dates("loaded", rows.where(own))
+    lake.replace_dates("snapshots", rows.where(~own), dealt=True)
+    lake.replace_dates("loaded", rows.where(own), dealt=True)
     combine_dates(lake, restated)
 
 
@@ -148,7 +148,8 @@ def apply_landings(lake: Lake, parsed: DataFrame, only=None) -> list[dt.date]:
         others = lake.read_dates("file_rows", dates).join(landings.select("file_name"), "file_name", "left_anti")
         changed = F.col("snapshot_date").isin(*[F.lit(d) for d in dates])
         # The rows are read from the partitions they replace, so their lineage is cut first.
-        _replace(lake, "file_rows", others.unionByName(incoming.where(changed)).checkpoint(), dates)
+        rows = others.unionByName(incoming.where(changed)).checkpoint()
+        _replace(lake, "file_rows", rows, dates, _dates_of(rows))
         combine_dates(lake, dates)
     if only is None:
         landings.write.mode("append").parquet(lake.path("landings"))
@@ -167,15 +168,19 @@ def combine_dates(lake: Lake, dates: list[dt.date]) -> None:
     both = lake.read_dates("loaded", dates).unionByName(lake.read_dates("file_rows", dates))
     order = [F.col(c).desc_nulls_last() for c in ("landed_at", "row_num", "loaded_at", "load_id")]
     w = Window.partitionBy(*S.SNAPSHOT_KEY).orderBy(*order)
-    _replace(lake, "snapshots", both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"), dates)
+    rows = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    _replace(lake, "snapshots", rows, dates, _dates_of(both))
+
+
+def _dates_of(rows: DataFrame) -> set[dt.date]:
+    return {r[0] for r in rows.select("snapshot_date").distinct().collect()}
 
 
-def _replace(lake: Lake, table: str, rows: DataFrame, dates: list[dt.date]) -> None:
-    """Replace all of ``dates``; those without rows become empty."""
+def _replace(lake: Lake, table: str, rows: DataFrame, dates, filled) -> None:
+    """Replace all of ``dates``; ``filled`` names those with rows, and the others become empty."""
     lake.replace_dates(table, rows)
-    left = {r[0] for r in rows.select("snapshot_date").distinct().collect()}
     for d in dates:
-        if d not in left:
+        if d not in filled:
             lake.clear_date(table, d)
 
 
@@ -191,28 +196,40 @@ def run_delta_job(
     deltas and labels are replaced.  Its earlier run records stay, unless
     ``replace_log`` is set.  Returns the stored delta rows of d.
     """
-    spark = lake.spark
     rows = snapshots if snapshots is not None else lake.read("snapshots")
     d = _date(d)
     p = _date(p) if p is not None else snap.previous_date(rows, d)
-    run_id = run_id or str(uuid.uuid4())
+    run_delta_jobs(lake, {d: p}, rows, [run_id or str(uuid.uuid4())], replace_log)
+    return lake.read_dates("deltas", [d])
+
+
+def run_delta_jobs(
+    lake: Lake, compared: dict, snapshots: DataFrame, run_ids: list[str] | None = None, replace_log: bool = False
+) -> None:
+    """The delta job for several dates, each with its previous date; every date has a run of its own.
+
+    The dates are compared in one pass, so the number of Spark jobs doesn't grow with
+    them.  If it fails, all these runs have failed.
+    """
     start = _now()
-    _log_event(lake, run_id, start, None, d, p, 0, "Running", None, 0, replace=replace_log)
+    runs = [(run_ids[i] if run_ids else str(uuid.uuid4()), d, p) for i, (d, p) in enumerate(compared.items())]
+    _log_events(lake, [(i, start, None, d, p, 0, "Running", None, 0) for i, d, p in runs], replace_log)
     # The deltas and the labels are both written from one comparison of the dates.
-    pairs = snap.pair_two_dates(rows, d, p, changes.LABELLED_COLUMNS).persist()
+    pairs = snap.pair_dates(snapshots, list(compared.items()), changes.LABELLED_COLUMNS)
+    unused = [f"prev_{c}" for c in changes.LABELLED_COLUMNS if c not in changes.PAIR_COLUMNS]
+    pairs = pairs.drop(*unused).persist()
     try:
-        deltas = changes.classify(pairs)
-        obs = Observation(f"delta_rows_{uuid.uuid4().hex}")
-        lake.replace_date("deltas", deltas.observe(obs, F.count(F.lit(1)).alias("rows")), d)
-        inserted = int(obs.get["rows"])
-        lake.replace_date("labels", changes.label_rows(pairs), d)
+        labels, deltas = changes.label_rows(pairs), changes.classify(pairs)
+        _replace(lake, "labels", labels, compared, _dates_of(labels))
+        inserted = {d: n for d, n in deltas.groupBy("snapshot_date").count().collect()}
+        _replace(lake, "deltas", deltas, compared, inserted)
     except Exception as e:
-        _log_event(lake, run_id, start, _now(), d, p, 0, "Failed", str(e)[:MAX_ERROR_LENGTH], 1, replace=False)
+        error = str(e)[:MAX_ERROR_LENGTH]
+        _log_events(lake, [(i, start, _now(), d, p, 0, "Failed", error, 1) for i, d, p in runs])
         raise
     finally:
         pairs.unpersist()
-    _log_event(lake, run_id, start, _now(), d, p, inserted, "Success", None, 1, replace=False)
-    return lake.read_dates("deltas", [d])
+    _log_events(lake, [(i, start, _now(), d, p, inserted.get(d, 0), "Success", None, 1) for i, d, p in runs])
 
 
 def rebuild_delta(lake: Lake, d, p=None, snapshots: DataFrame | None = None) -> DataFrame:
@@ -230,11 +247,12 @@ def rebuild_dates(lake: Lake, changed: list[dt.date]) -> list[dt.date]:
     stored = lake.dates_with_rows("snapshots")
     later = {min((s for s in stored if s > d), default=None) for d in changed} - {None}
     rebuilt = sorted(later | set(changed))
+    before = dict(zip(stored[1:], stored))
+    compared = {d: before[d] for d in rebuilt if d in before}
+    if compared:
+        run_delta_jobs(lake, compared, lake.read("snapshots"), replace_log=True)
     for d in rebuilt:
-        earlier = [s for s in stored if s < d]
-        if d in stored and earlier:
-            rebuild_delta(lake, d, earlier[-1])
-        else:
+        if d not in compared:
             lake.clear_date("deltas", d)
             lake.clear_date("labels", d)
     update_metrics(lake, rebuilt)
@@ -245,11 +263,13 @@ def rebuild_dates(lake: Lake, changed: list[dt.date]) -> list[dt.date]:
 def backfill_deltas(lake: Lake, snapshots: DataFrame | None = None) -> DataFrame:
     """Run the delta job for every stored date after the first, oldest first.
 
-    A restart skips the dates whose latest run succeeded against the same
+    Consecutive dates are done together as far as they have ``ROWS_AT_ONCE`` rows, so
+    short histories take few Spark jobs and long ones little memory.  A restart skips the dates whose latest run succeeded against the same
     previous date, so it continues after the last successful date.
     """
     rows = snapshots if snapshots is not None else lake.read("snapshots")
-    dates = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())
+    sizes = {r[0]: r[1] for r in rows.groupBy("snapshot_date").count().collect()}
+    dates = sorted(sizes)
     done = set()
     if lake.exists("run_log"):
         done = {
@@ -258,9 +278,17 @@ def backfill_deltas(lake: Lake, snapshots: DataFrame | None = None) -> DataFrame
                 "snapshot_date", "prev_snapshot_date"
             ).collect()
         }
+    groups: list[dict] = []
+    room = 0
     for p, d in zip(dates, dates[1:]):
         if (d, p) not in done:
-            run_delta_job(lake, d, p, snapshots=rows)
+            if not groups or sizes[d] > room:
+                groups.append({})
+                room = ROWS_AT_ONCE
+            groups[-1][d] = p
+            room -= sizes[d]
+    for compared in groups:
+        run_delta_jobs(lake, compared, rows)
     return lake.read("deltas")
 
 
