@@ -324,8 +324,8 @@ def archive_snapshots(lake: Lake, cutoff) -> DataFrame:
     cutoff = _date(cutoff)
     dates = lake.dates_with_rows("snapshots")
     old = [d for d in dates if d < cutoff]
-    if old:
-        lake.replace_dates("archive", lake.read_dates("snapshots", old))
+    for d in old:
+        lake.copy_date("snapshots", "archive", d)
     for d in old[:-1]:
         lake.clear_date("snapshots", d)
     return lake.read("archive").where(F.col("snapshot_date") < F.lit(cutoff))
