@@ -18,8 +18,8 @@ from bookdiff.operators import changes, metrics
 from bookdiff.operators import snapshots as snap
 
 
-# Snapshot rows that a task compares.
-ROWS_PER_TASK = 1_000_000
+# Snapshot rows that a task compares; it sorts each of them twice, in memory.
+ROWS_PER_TASK = 200_000
 
 
 class Edition(NamedTuple):

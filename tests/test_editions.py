@@ -85,3 +85,10 @@ def test_tasks_grow_with_the_rows_and_rows_are_shuffled_once(spark, monkeypatch)
     pairs = editions.edition_pairs(raw, [editions.Edition(fx.CUR, fx.CUR, fx.PREV)])
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and ", 40)" in plan
+
+
+def test_a_task_compares_few_enough_rows_to_sort_them_in_memory(spark):
+    line = fx.frame(spark, [fx.row(fx.CUR, "SO1", 1, 5, 10)])
+    raw = spark.range(4_000_000).crossJoin(line)
+    pairs = editions.edition_pairs(raw, [editions.Edition(fx.CUR, fx.CUR, fx.PREV)])
+    assert ", 20)" in pairs._jdf.queryExecution().executedPlan().toString()
