@@ -1,11 +1,13 @@
 """Golden scenarios and edge cases of the delta classification and labels."""
 
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
+from bookdiff.functions.expressions import percent_change
 from bookdiff.operators import changes, metrics
 from bookdiff.operators import snapshots as snap
 from tests import fixtures as fx
@@ -131,3 +133,28 @@ def test_history_equals_pairwise_deltas(spark, data_dir):
         assert one.exceptAll(part).count() == 0 and part.exceptAll(one).count() == 0
     assert hist.where(F.col("snapshot_date") == F.lit(dates[0])).count() == 0
     assert hist.groupBy(*S.SNAPSHOT_KEY).count().where("count > 1").count() == 0
+
+
+def test_percent_change_is_exact(spark):
+    cases = [
+        ("99.9999", "1.0000", "9999.99"), ("99.99995", "1", None), ("-0.0005", "10", "-0.01"), ("0.0004", "10", "0.00"),
+        ("1", "3", "33.33"), ("-2", "3", "-66.67"), ("0.0001", "-0.0002", "-50.00"), ("0.125", "1000", "0.01"),
+        ("99999999999999.9999", "99999999999999.9998", "100.00"), ("99999999999999.9999", "0.0001", None),
+        ("1", "0", None), ("0", "0", None), (None, "1", None), ("1", None, None),
+    ]
+    df = spark.createDataFrame(cases, "change string, base string, expected string")
+    change, base = F.col("change").cast("decimal(19,4)"), F.col("base").cast("decimal(18,4)")
+    for r in df.select("*", percent_change(change, base).cast("string").alias("got")).collect():
+        assert r.got == r.expected, r
+
+
+def test_the_classification_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    # HotSpot only interprets methods of more than 8000 bytes.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show no code before they run
+    try:
+        changes.delta_history(fx.frame(spark, fx.golden_rows())).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
