@@ -149,7 +149,7 @@ def apply_landings(lake: Lake, parsed: DataFrame, only=None) -> list[dt.date]:
         changed = F.col("snapshot_date").isin(*[F.lit(d) for d in dates])
         # The rows are read from the partitions they replace, so their lineage is cut first.
         rows = others.unionByName(incoming.where(changed)).checkpoint()
-        _replace(lake, "file_rows", rows, dates, _dates_of(rows))
+        _replace(lake, "file_rows", rows, dates)
         combine_dates(lake, dates)
     if only is None:
         landings.write.mode("append").parquet(lake.path("landings"))
@@ -169,19 +169,19 @@ def combine_dates(lake: Lake, dates: list[dt.date]) -> None:
     order = [F.col(c).desc_nulls_last() for c in ("landed_at", "row_num", "loaded_at", "load_id")]
     w = Window.partitionBy(*S.SNAPSHOT_KEY).orderBy(*order)
     rows = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
-    _replace(lake, "snapshots", rows, dates, _dates_of(both))
+    _replace(lake, "snapshots", rows, dates)
 
 
-def _dates_of(rows: DataFrame) -> set[dt.date]:
-    return {r[0] for r in rows.select("snapshot_date").distinct().collect()}
+def _replace(lake: Lake, table: str, rows: DataFrame, dates) -> None:
+    """Replace all of ``dates``; those without rows become empty.
 
-
-def _replace(lake: Lake, table: str, rows: DataFrame, dates, filled) -> None:
-    """Replace all of ``dates``; ``filled`` names those with rows, and the others become empty."""
+    A date whose old files are still there got no rows.  So ``rows`` are computed
+    only once, and the old rows stay until the new ones are stored.
+    """
+    before = lake.files(table, dates)
     lake.replace_dates(table, rows)
-    for d in dates:
-        if d not in filled:
-            lake.clear_date(table, d)
+    for d in {d for d, _ in before & lake.files(table, dates)} if before else ():
+        lake.clear_date(table, d)
 
 
 # --- delta runs -------------------------------------------------------------
@@ -220,9 +220,10 @@ def run_delta_jobs(
     pairs = pairs.drop(*unused).persist()
     try:
         labels, deltas = changes.label_rows(pairs), changes.classify(pairs)
-        _replace(lake, "labels", labels, compared, _dates_of(labels))
-        inserted = {d: n for d, n in deltas.groupBy("snapshot_date").count().collect()}
-        _replace(lake, "deltas", deltas, compared, inserted)
+        _replace(lake, "labels", labels, compared)
+        _replace(lake, "deltas", deltas, compared)
+        # Counted from the stored files, without classifying the lines again.
+        inserted = dict(lake.read_dates("deltas", compared).groupBy("snapshot_date").count().collect())
     except Exception as e:
         error = str(e)[:MAX_ERROR_LENGTH]
         _log_events(lake, [(i, start, _now(), d, p, 0, "Failed", error, 1) for i, d, p in runs])

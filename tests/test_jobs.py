@@ -292,3 +292,13 @@ def test_daily_cycle_rerun_is_stable(spark, lake):
     m = {r.snapshot_date: r for r in lake.read("metrics").collect()}
     assert m[day].yesterday_open_order_total == Decimal("2472.70")
     assert jobs.run_log(lake).where(F.col("snapshot_date") == F.lit(day)).count() == 1
+
+
+def test_replaced_dates_without_new_rows_become_empty(spark, lake):
+    first, second = dt.date(2026, 1, 5), dt.date(2026, 1, 6)
+    rows = jobs.stored_snapshot_rows(fx.frame(spark, [fx.row(d, "A", 1, 5, 10) for d in (first, second)]))
+    jobs._replace(lake, "snapshots", rows, [first, second])
+    jobs._replace(lake, "snapshots", rows.where(F.col("snapshot_date") == F.lit(first)), [first, second])
+    assert lake.dates_with_rows("snapshots") == [first]
+    jobs._replace(lake, "snapshots", rows.where("false"), [first])
+    assert lake.dates_with_rows("snapshots") == []
