@@ -1,9 +1,12 @@
 """Stores of the snapshot history: for lookups, by line, and as versions."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from bookdiff.operators import changes, versions
+from bookdiff.operators import snapshots as snap
 from bookdiff.plans import book, runs
 from bookdiff.sources import line_store, lookup_store
 from bookdiff.sources.tables import read_table
@@ -73,3 +76,13 @@ def test_buckets_grow_with_the_rows(spark, monkeypatch):
     line_store.store_by_line(raw, "grown_buckets")
     stored = {r.col_name: r.data_type for r in spark.sql("describe extended grown_buckets").collect()}
     assert stored["Num Buckets"] == "20" and line_store.read_by_line(spark, "grown_buckets").count() == 40
+
+
+def test_the_latest_loads_are_found_in_one_pass_over_the_sorted_rows(spark, capsys):
+    day = dt.date(2026, 1, 5)
+    loads = [fx.row(day, "A", 1, q, 10, load_id=q, loaded_at=dt.datetime(2026, 1, 5, q)) for q in (1, 3, 2)]
+    rows = snap.resolved_by_date(fx.frame(spark, [*loads, fx.row(day, "B", 1, 5, 10)]))
+    assert {(r.order_nbr, int(r.open_qty)) for r in rows.collect()} == {("A", 3), ("B", 5)}
+    capsys.readouterr()
+    rows.explain()
+    assert "WindowGroupLimit" not in capsys.readouterr().out
