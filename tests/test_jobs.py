@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
+from bookdiff.functions.expressions import canonical_status
 from bookdiff.operators import changes, extract, ingest, metrics
 from bookdiff.plans import jobs
 from bookdiff.sources.lake import Lake
@@ -274,6 +275,19 @@ def test_feed_parsing_accepts_layouts_and_rejects_bad_values(spark):
     assert ok[("SO1", 1)].warehouse_id is None
 
 
+def test_rows_of_one_file_are_parsed_by_several_tasks(spark):
+    feed = spark.createDataFrame(export(dt.date(2024, 10, 8), {f"SO{i}": i for i in range(200)}, 6), S.SNAPSHOT_FEED).coalesce(1)
+    parsed = ingest.parse_landings(feed)
+    assert parsed.select(F.spark_partition_id()).distinct().count() > 4
+    assert parsed.exceptAll(ingest.parse_feed(ingest.latest_landings(feed))).isEmpty() and parsed.count() == 200
+
+
+def test_statuses_take_their_canonical_form(spark):
+    statuses = {"Open": "Open", " open\t": "Open", "CREDIT hold": "Credit Hold", " On Loan ": "On Loan", "": "", None: None}
+    rows = spark.createDataFrame([(s,) for s in statuses], "status string").select("status", canonical_status("status"))
+    assert dict(map(tuple, rows.collect())) == statuses
+
+
 def test_daily_cycle_rerun_is_stable(spark, lake):
     raw = fx.frame(spark, fx.golden_rows())
     jobs.store_snapshots(lake, raw)
