@@ -396,16 +396,20 @@ def publish_metrics(lake: Lake) -> DataFrame:
     return report
 
 
-def daily_cycle(lake: Lake, feed: DataFrame, d) -> DataFrame:
+def daily_cycle(lake: Lake, feed: DataFrame, d=None, after=None) -> DataFrame:
     """Load date d's export rows, store the snapshot, run its deltas, refresh metrics.
 
+    Without ``d`` it is the first delivered date later than ``after``, or else ``after``.
     Rejected rows are quarantined whatever their date, since it may be what
     cannot be read.  Without accepted rows the date keeps its stored rows.
     Rerunning the same date repeats every step on whole partitions and gives
     the same tables.  Returns the stored delta rows of d.
     """
-    d = _date(d)
     parsed = ingest.parse_landings(feed).checkpoint()
+    if d is None:
+        later = parsed.where((F.size("reasons") == 0) & (F.col("snapshot_date") > F.lit(after)))
+        d = later.agg(F.min("snapshot_date")).first()[0] or after
+    d = _date(d)
     ingest.rejected_rows(parsed).write.mode("overwrite").parquet(
         f"{lake.path('quarantine')}/cycle/snapshot_date={d.isoformat()}"
     )

@@ -288,6 +288,16 @@ def test_statuses_take_their_canonical_form(spark):
     assert dict(map(tuple, rows.collect())) == statuses
 
 
+def test_daily_cycle_finds_the_next_delivered_date_in_the_rows_it_parses(spark, lake, monkeypatch):
+    days = [dt.date(2024, 10, d) for d in (8, 9, 10)]
+    jobs.store_snapshots(lake, fx.frame(spark, [fx.row(days[0], "A", 1, 5, 10)]))
+    feed = spark.createDataFrame([r for i, d in enumerate(days) for r in export(d, {"A": i + 1}, 6)], S.SNAPSHOT_FEED)
+    parse, calls = ingest.parse_feed, []
+    monkeypatch.setattr(ingest, "parse_feed", lambda rows: calls.append(1) or parse(rows))
+    stored = jobs.daily_cycle(lake, feed, after=days[0]).collect()
+    assert [r.snapshot_date for r in stored] == [days[1]] and len(calls) == 1
+
+
 def test_daily_cycle_rerun_is_stable(spark, lake):
     raw = fx.frame(spark, fx.golden_rows())
     jobs.store_snapshots(lake, raw)
