@@ -490,13 +490,17 @@ def publish_deltas(lake: Lake, raw: DataFrame) -> None:
 
 def _append_editions(lake: Lake, raw: DataFrame, wanted: list[editions.Edition]) -> dict[dt.date, tuple[int, int]]:
     """Append the editions without a stored key; returns each date's rows and stored keys."""
-    deltas = editions.edition_deltas(raw, wanted).checkpoint()
-    stored = lake.read_dates("deltas", [e.snapshot_date for e in wanted]).select(*S.SNAPSHOT_KEY, F.lit(1).alias("stored"))
-    counts = deltas.join(stored, S.SNAPSHOT_KEY, "left").groupBy("snapshot_date").agg(F.count(F.lit(1)), F.count("stored"))
-    outcome = {d: (rows, taken) for d, rows, taken in counts.collect()}
-    new = [F.lit(d) for d, (_, taken) in outcome.items() if not taken]
-    if new:
-        lake.append_dates("deltas", deltas.where(F.col("snapshot_date").isin(*new)))
+    # Kept in compact columns; a checkpoint would write every row out in full.
+    deltas = editions.edition_deltas(raw, wanted).persist()
+    try:
+        stored = lake.read_dates("deltas", [e.snapshot_date for e in wanted]).select(*S.SNAPSHOT_KEY, F.lit(1).alias("stored"))
+        counts = deltas.join(stored, S.SNAPSHOT_KEY, "left").groupBy("snapshot_date").agg(F.count(F.lit(1)), F.count("stored"))
+        outcome = {d: (rows, taken) for d, rows, taken in counts.collect()}
+        new = [F.lit(d) for d, (_, taken) in outcome.items() if not taken]
+        if new:
+            lake.append_dates("deltas", deltas.where(F.col("snapshot_date").isin(*new)))
+    finally:
+        deltas.unpersist()
     return outcome
 
 

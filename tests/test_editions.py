@@ -55,6 +55,15 @@ def test_first_published_deltas_stay_and_every_run_is_logged(spark, tmp_path):
     assert all(r.run_end_time >= r.run_start_time for r in log)
 
 
+def test_publishing_writes_no_second_copy_of_the_deltas(spark, tmp_path, monkeypatch):
+    raw, written = loads(spark), []
+    checkpoint = type(raw).checkpoint
+    monkeypatch.setattr(type(raw), "checkpoint", lambda rows, *args: written.append(rows) or checkpoint(rows, *args))
+    lake = runs.new_lake(spark, str(tmp_path))
+    jobs.publish_deltas(lake, raw)
+    assert jobs.delta_scan(lake).count() == 3 and not written
+
+
 def test_an_edition_is_what_the_rows_loaded_by_then_give(spark, data_dir):
     raw = spark.read.parquet(f"{data_dir}/sf0.001/order_snapshot.parquet")
     every = editions.editions(raw)
