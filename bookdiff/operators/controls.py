control_total_causes: add up and search each report's lines in one pass

Symptom: The query wrote 4.4 times its input to shuffles and read that data nearly twice.
Evidence: The latest loads were found twice, partial totals of four rules were shuffled almost line by line, and all lines were shuffled once more to look for suspects.
Fix: Lines are dealt out once by date, unit and customer; a window adds them up there, next to the report, and the same rows are searched for suspects.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 938 -> 829 s, shuffle 5.92 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 604 -> 411 MB; at 6 GB of input CPU 4781 -> 3792 s, shuffle 37.04 -> 28.53 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 4.19 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 872 -> 478 MB; with hot keys, at 1 GB of input CPU 986 -> 816 s, shuffle 5.64 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 9 -> 17 s, peak JVM execution memory of a task 537 -> 411 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookdiff import schemas as S
@@ -29,38 +29,41 @@ def control_total_causes(raw: DataFrame, control: DataFrame, tolerance: float =
     """
     limit = F.lit(tolerance).cast("decimal(38,8)")
     counts = {name: F.lit(True) if canceled else F.col("order_status") != S.CANCELED for name, _, canceled in RULES}
-    lines = snap.resolved_snapshot(raw).select(
-        F.col("snapshot_date").alias("report_date"), *REPORT[1:], *S.LINE_KEY, "order_status",
-        open_value().cast(S.TOTAL).alias("computed"), F.col("ext_price").cast(S.TOTAL).alias("stored"),
-    )
-    totals = lines.groupBy(*REPORT).agg(
-        *[F.coalesce(F.sum(F.when(counts[name], F.col(value))), F.lit(0)).cast(S.TOTAL).alias(name) for name, value, _ in RULES]
-    )
+    values = {"computed": open_value(), "stored": F.col("ext_price")}
+    resolved = snap.resolved_snapshot(raw).withColumnRenamed("snapshot_date", "report_date")
+    # A report's lines are brought together once, both to add them up and to search them.
+    lines = resolved.select(*REPORT, *S.LINE_KEY, "order_status", "open_qty", "unit_price", "ext_price").repartition(*REPORT)
+    of_report = Window.partitionBy(*REPORT)
+    totals = [
+        F.coalesce(F.sum(F.when(counts[name], values[value])).over(of_report), F.lit(0)).cast(S.TOTAL).alias(name)
+        for name, value, _ in RULES
+    ]
     reported = latest_reports(control).withColumn("reported_total", F.col("reported_total").cast(S.TOTAL))
-    off = totals.join(reported, REPORT).where(F.abs(total_difference(F.col("as_computed"), F.col("reported_total"))) > limit)
+    off = (
+        lines.select("*", *totals)
+        .join(reported, REPORT)
+        .where(F.abs(total_difference(F.col("as_computed"), F.col("reported_total"))) > limit)
+    )
     # Structs compare by distance first, then by the rules' order.
     remaining = [total_difference(F.col(name), F.col("reported_total")) for name, _, _ in RULES]
     nearest = F.least(
         *[F.struct(F.abs(r).alias("distance"), F.lit(i).alias("at"), F.lit(name).alias("rule"), r.alias("remaining"))
           for i, (r, (name, _, _)) in enumerate(zip(remaining, RULES))]
     )
-    causes = off.select(*REPORT, nearest.alias("nearest")).select(
-        *REPORT, "nearest.rule", "nearest.remaining", (F.col("nearest.distance") <= limit).alias("explained")
+    causes = off.select("*", nearest.alias("nearest")).select(
+        *lines.columns, "nearest.rule", "nearest.remaining", (F.col("nearest.distance") <= limit).alias("explained")
     )
 
     value, counted = F.lit(None), F.lit(None)
     for name, column, _ in RULES:
-        value = F.when(F.col("rule") == name, F.col(column)).otherwise(value)
+        value = F.when(F.col("rule") == name, values[column].cast(S.TOTAL)).otherwise(value)
         counted = F.when(F.col("rule") == name, counts[name]).otherwise(counted)
     accounts = F.abs(total_difference(F.abs(value), F.abs("remaining"))) <= limit
-    suspects = (
-        lines.join(causes.where("not explained").select(*REPORT, "rule", "remaining"), REPORT)
-        .where(counted & accounts)
-        .groupBy(*REPORT)
-        .agg(F.array_sort(F.collect_list(F.concat_ws("/", *S.LINE_KEY))).alias("suspect_lines"))
+    # Lines that are no suspects give null, which the list leaves out.
+    suspect = F.when(~F.col("explained") & counted & accounts, F.concat_ws("/", *S.LINE_KEY))
+    return causes.groupBy(*REPORT, "rule", "remaining", "explained").agg(
+        F.array_sort(F.collect_list(suspect)).alias("suspect_lines")
     )
-    none = F.array().cast("array<string>")
-    return causes.join(suspects, REPORT, "left").withColumn("suspect_lines", F.coalesce("suspect_lines", none))
 
 
 def credit_limit_check(raw: DataFrame, customers: DataFrame) -> DataFrame:
