@@ -124,25 +124,30 @@ def delta_history(raw: DataFrame, threshold=S.SIGNIFICANT_VALUE, repeat_cancella
     return classify(pairs.where(F.col("prev_date").isNotNull()), threshold, repeat_cancellations)
 
 
-def history_pairs(raw: DataFrame, columns: list[str], keep=None) -> DataFrame:
-    """The aligned pairs of every date, or of the dates that ``keep`` selects."""
+def history_pairs(raw: DataFrame, columns: list[str], keep=None, dates: DataFrame | None = None) -> DataFrame:
+    """The aligned pairs of every date, or of the dates that ``keep`` selects.
+
+    ``dates`` is the date table of ``raw``, if there is a cheaper way to it than reading ``raw`` once more.
+    """
     if keep is None:
-        return snap.pair_lines(raw, snap.snapshot_dates(raw), columns)
+        return snap.pair_lines(raw, snap.snapshot_dates(raw) if dates is None else dates, columns)
     table, needed = snap.dates_in_scope(raw, keep)
     scoped = raw.where(F.col("snapshot_date").isin(*[F.lit(d) for d in needed]))
     return snap.pair_lines(scoped, table, columns).where(keep)
 
 
-def history_pairs_with_deltas(raw: DataFrame, columns: list[str] | None = None, keep=None) -> DataFrame:
+def history_pairs_with_deltas(
+    raw: DataFrame, columns: list[str] | None = None, keep=None, dates: DataFrame | None = None
+) -> DataFrame:
     """All aligned pairs of the history plus their delta columns (notes null if unchanged).
 
     Used by reports that need both the line values and the classification,
     such as the daily metrics and drill-through, without a second pass.
     ``keep`` (a predicate on ``snapshot_date``) limits the result to those
-    dates and the scan to them and their previous dates.
+    dates and the scan to them and their previous dates.  ``dates`` is as in :func:`history_pairs`.
     """
     columns = list(dict.fromkeys(PAIR_COLUMNS + list(columns or [])))
-    return with_deltas(history_pairs(raw, columns, keep))
+    return with_deltas(history_pairs(raw, columns, keep, dates))
 
 
 def with_deltas(pairs: DataFrame) -> DataFrame:

@@ -294,9 +294,9 @@ def _daily_movement(raw: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _owned_lines(raw: DataFrame, columns: list[str]) -> DataFrame:
+def _owned_lines(raw: DataFrame, columns: list[str], dates: DataFrame | None = None) -> DataFrame:
     """Lines present or changed on each date, with ``columns`` from the date itself or the one before."""
-    pairs = changes.history_pairs_with_deltas(raw, columns)
+    pairs = changes.history_pairs_with_deltas(raw, columns, dates=dates)
     # A line already gone has a pair too, but only its deletion counts.
     counted = pairs.where(F.col("cur_present") | F.col("notes").isNotNull())
     return counted.select(
@@ -335,7 +335,8 @@ def dashboard_cube(raw: DataFrame, items: DataFrame) -> DataFrame:
     columns = ["business_unit", "warehouse_id", "inventory_id"]
     needed = ["snapshot_date", *S.LINE_KEY, "loaded_at", "load_id", *changes.PAIR_COLUMNS, *columns]
     # An order's lines stay together from here on, so its part of each level is found without another shuffle.
-    lines = _owned_lines(raw.select(*needed).repartition("order_nbr"), columns)
+    # The dates come from the table itself, so that they don't take a shuffle of every row.
+    lines = _owned_lines(raw.select(*needed).repartition("order_nbr"), columns, snap.snapshot_dates(raw))
     lines = lines.join(items.select("inventory_id", "item_class"), "inventory_id", "left")
     figures = {"lines": "bigint", "open_total": S.TOTAL}
     figures |= {f"{name}_total": S.WIDE_TOTAL for name in ("new", "deleted", "modified", "fulfilled")}

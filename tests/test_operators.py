@@ -184,3 +184,23 @@ def test_dashboard_levels_are_made_without_copying_every_line(spark):
     assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()
     lines = {r.level: r.lines for r in cube.where(F.col("snapshot_date") == F.lit(fx.CUR)).groupBy("level").agg(F.sum("lines").alias("lines")).collect()}
     assert len(lines) == 8 and len(set(lines.values())) == 1
+
+
+def test_dashboard_counts_lines_of_missing_and_repeated_items(spark):
+    def item(name, item_class):
+        return tuple({"inventory_id": name, "item_class": item_class}.get(f.name) for f in S.TABLES["item_master"].fields)
+
+    items = spark.createDataFrame([item("TWICE", "X"), item("TWICE", None), item("GONE", "Z"), item(None, "N")], S.TABLES["item_master"])
+    raw = fx.frame(spark, [
+        fx.row(fx.CUR, "A", 1, 1, 10, inventory_id="TWICE"), fx.row(fx.CUR, "A", 2, 2, 10, inventory_id="UNKNOWN"),
+        fx.row(fx.CUR, "B", 1, 4, 10, inventory_id=None), fx.row(fx.PREV, "C", 1, 8, 10, inventory_id="GONE"),
+    ])
+    cube = metrics.dashboard_cube(raw, items)
+    day = cube.where((F.col("snapshot_date") == F.lit(fx.CUR)) & F.col("level").isin("total", "item_class"))
+    found = {(r.level, r.item_class): (r.orders, r.lines, r.open_total, r.new_total, r.deleted_total) for r in day.collect()}
+    assert found == {
+        ("item_class", "X"): (1, 1, 10, 10, 0), ("item_class", None): (2, 3, 70, 70, 0), ("item_class", "Z"): (0, 0, 0, 0, -80),
+        ("total", None): (2, 4, 80, 80, -80),
+    }
+    # The rows are dealt out once, and not again to list their dates.
+    assert cube._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(order_nbr") == 1
