@@ -21,7 +21,13 @@ ROW_GROUP_BYTES = 16 << 20
 
 def store_for_lookup(raw: DataFrame, path: str, row_group_bytes: int = ROW_GROUP_BYTES) -> None:
     """Store the resolved history and its directory under ``path``, replacing an earlier store."""
-    rows = snap.resolved_snapshot(raw)
+    history = snap.resolved_snapshot(raw)
+    # Sorting reads its input twice, first for the distribution of the values.  So the latest loads are found
+    # and stored once, unsorted, where the last sorted copy goes in the end.
+    path_of = {column: f"{path}/by_{column}" for column in SORTED_BY}
+    unsorted = path_of[SORTED_BY[-1]]
+    history.write.mode("overwrite").parquet(unsorted)
+    rows = raw.sparkSession.read.schema(history.schema).parquet(unsorted)
     for column in SORTED_BY:
         # The line key splits a value with very many rows over several files.
         order = [column, "order_nbr", "line_nbr", "snapshot_date"]
@@ -30,10 +36,10 @@ def store_for_lookup(raw: DataFrame, path: str, row_group_bytes: int = ROW_GROUP
             .sortWithinPartitions(*order)
             .write.mode("overwrite")
             .option("parquet.block.size", row_group_bytes)
-            .parquet(f"{path}/by_{column}")
+            .parquet(path_of[column])
         )
-        # The loads are resolved once; the rest is made from what is stored.
-        rows = raw.sparkSession.read.schema(rows.schema).parquet(f"{path}/by_{column}")
+        # Each copy is made from the one before.
+        rows = raw.sparkSession.read.schema(history.schema).parquet(path_of[column])
     value_directory(rows).write.mode("overwrite").parquet(f"{path}/directory")
 
 

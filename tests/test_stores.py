@@ -86,3 +86,21 @@ def test_the_latest_loads_are_found_in_one_pass_over_the_sorted_rows(spark, caps
     capsys.readouterr()
     rows.explain()
     assert "WindowGroupLimit" not in capsys.readouterr().out
+
+
+def test_the_latest_loads_are_found_once_before_they_are_sorted(spark, tmp_path, monkeypatch):
+    late = dt.datetime.combine(fx.CUR, dt.time(20))
+    rows = [fx.row(fx.CUR, "A", 1, 5, 10), fx.row(fx.CUR, "A", 1, 3, 10, load_id=2, loaded_at=late, customer_id="CUST-2")]
+    raw = fx.frame(spark, [*rows, *[fx.row(fx.CUR, "B", 1, 4, 10, customer_id=None, inventory_id=None)] * 2])
+    sorted_plans, deal = [], type(raw).repartitionByRange
+
+    def seen(self, *columns):
+        sorted_plans.append(self._jdf.queryExecution().optimizedPlan().toString())
+        return deal(self, *columns)
+
+    monkeypatch.setattr(type(raw), "repartitionByRange", seen)
+    lookup_store.store_for_lookup(raw, str(tmp_path))
+    assert len(sorted_plans) == 2 and not any("Window" in plan for plan in sorted_plans)
+    for column in lookup_store.SORTED_BY:
+        stored = spark.read.parquet(f"{tmp_path}/by_{column}").collect()
+        assert rows_of(stored) == rows_of(snap.resolved_snapshot(raw).collect()) and len(stored) == 2
